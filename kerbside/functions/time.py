@@ -46,8 +46,8 @@ def extract_published(extract: str | Column) -> Column:
     extract of the same month.
     """
     e = _c(extract)
-    snap = F.try_to_date(F.regexp_extract(e, r"^snapshot_(\d{4}-\d{2}-\d{2})$", 1), F.lit("yyyy-MM-dd"))
-    month = F.try_to_date(F.regexp_extract(e, r"^monthly_(\d{4}-\d{2})$", 1), F.lit("yyyy-MM"))
+    snap = F.try_to_date(F.regexp_extract(e, r"^snapshot_(\d{4}-\d{2}-\d{2})$", 1), "yyyy-MM-dd")
+    month = F.try_to_date(F.regexp_extract(e, r"^monthly_(\d{4}-\d{2})$", 1), "yyyy-MM")
     return F.coalesce(snap, F.add_months(month, 1))
 
 
