@@ -26,9 +26,9 @@ def _c(c: str | Column) -> Column:
 
 def position_fields(pos: str | Column) -> tuple[Column, Column]:
     """The first two comma fields of a position, as doubles (NULL if not numbers)."""
-    parts = F.split(_c(pos), ",")
-    first = F.get(parts, 0).try_cast("double")
-    second = F.get(parts, 1).try_cast("double")
+    p = _c(pos)
+    first = F.split_part(p, F.lit(","), F.lit(1)).try_cast("double")
+    second = F.split_part(p, F.lit(","), F.lit(2)).try_cast("double")
     return first, second
 
 
@@ -45,7 +45,9 @@ def lon_lat(pos: str | Column, order: str = "lonlat") -> tuple[Column, Column]:
         lon, lat = second, first
     else:
         raise ValueError(f"order must be 'lonlat' or 'latlon', not {order!r}")
-    ok = _finite(lon) & _finite(lat) & (F.abs(lat) <= 90) & (F.abs(lon) <= 180)
+    # NaN compares above every number and NULL compares to nothing, so the
+    # two range tests also reject NaN, infinities and non-numbers.
+    ok = lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
     return F.when(ok, lon), F.when(ok, lat)
 
 

@@ -25,9 +25,21 @@ def sensor_catalog(readings: DataFrame, id_cols: Sequence[str], pos_col: str,
     neither NULL nor ``''``, with ``lon`` and ``lat`` parsed from the position
     (both NULL when it cannot be used)."""
     keep = reduce(lambda a, b: a & b, [~blank(c) for c in nonblank]) if nonblank else F.lit(True)
-    entries = readings.where(keep).select(*id_cols, pos_col).distinct()
+    entries = readings.where(keep).groupBy(*id_cols, pos_col).agg(F.count(F.lit(1)).alias("readings"))
+    return with_point(entries, pos_col, order).drop("readings")
+
+
+def with_point(entries: DataFrame, pos_col: str, order: str = "lonlat") -> DataFrame:
+    """Add ``lon`` and ``lat`` parsed from the position of aggregated entries.
+
+    The parse is tied to the entry's ``readings`` count, so predicates on
+    the coordinates (such as the not-NULL tests a join infers) cannot be
+    pushed below the aggregation: positions are parsed once per entry, not
+    once per reading.
+    """
     lon, lat = lon_lat(pos_col, order)
-    return entries.withColumn("lon", lon).withColumn("lat", lat)
+    seen = F.col("readings") > 0
+    return entries.withColumn("lon", F.when(seen, lon)).withColumn("lat", F.when(seen, lat))
 
 
 def usable(catalog: DataFrame) -> DataFrame:
@@ -64,11 +76,10 @@ def feed_entries(arc_readings: DataFrame, counter_readings: DataFrame,
     """
     def one(df: DataFrame, feed: str, sensor: str, pos: str) -> DataFrame:
         entries = (df.where(~blank(sensor))
-                   .select(F.lit(feed).alias("feed"), F.col(sensor).alias("sensor"),
-                           F.col(pos).alias("position"))
-                   .distinct())
-        lon, lat = lon_lat("position", order)
-        return entries.withColumn("lon", lon).withColumn("lat", lat)
+                   .groupBy(F.lit(feed).alias("feed"), F.col(sensor).alias("sensor"),
+                            F.col(pos).alias("position"))
+                   .agg(F.count(F.lit(1)).alias("readings")))
+        return with_point(entries, "position", order).drop("readings")
 
     return (one(arc_readings, "car", "iu_ac", "geo_point_2d")
             .unionByName(one(counter_readings, "bike", "nom_compteur", "coordinates"))
