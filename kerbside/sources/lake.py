@@ -67,12 +67,14 @@ def store_table(df: DataFrame, path: str,
     if sort_by:
         out = out.orderBy(*sort_columns(sort_by))
     elif partition_by:
-        out = out.repartition(*partition_by)
+        # Gather each partition value in few tasks; AQE splits a value that
+        # holds an outsized share of the rows and merges small ones.
+        out = out.hint("rebalance", *partition_by)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
 
 
@@ -103,7 +105,7 @@ def write_lake(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     Only the partitions present in ``df`` are replaced (dynamic partition
     overwrite), so rerunning one period leaves the other periods alone.
     """
-    (df.repartition(*partition_by).write.mode("overwrite")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
