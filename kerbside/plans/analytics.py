@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from kerbside.functions.text import last_word, strip_last_word
 from kerbside.functions.time import utc_day
 from kerbside.operators import catalog, quality, series, sketches, timeseries
+from kerbside.operators.components import connected_components
+from kerbside.operators.proximity import pairs_within
 from kerbside.operators.current import (
     current_arc_readings,
     current_camera_counts,
@@ -53,6 +55,32 @@ def moved_sensors(spark: SparkSession, root: str) -> DataFrame:
     return quality.moved_sensors(f.arc, f.counter, f.camera)
 
 
+def co_located_sensor_groups(spark: SparkSession, root: str, radius_m: float = 50.0) -> DataFrame:
+    """Sites: groups of sensors of any kind chained by links shorter than ``radius_m``."""
+    f = Feeds.load(spark, root)
+    arcs = catalog.road_arcs(f.arc).select(F.lit("car").alias("feed"), F.col("iu_ac").alias("sensor"),
+                                           F.col("geo_point_2d").alias("position"), "lon", "lat")
+    counters = catalog.counter_channels(f.counter).select(
+        F.lit("bike").alias("feed"), F.col("nom_compteur").alias("sensor"),
+        F.col("coordinates").alias("position"), "lon", "lat")
+    cams = catalog.camera_sites(f.camera).select(
+        F.lit("cam").alias("feed"), F.col("label").alias("sensor"),
+        F.col("coordonnees_geo").alias("position"), "lon", "lat")
+    node = F.concat_ws("|", "feed", "sensor", "position")
+    entries = (catalog.usable(arcs.unionByName(counters).unionByName(cams))
+               .dropDuplicates(["feed", "sensor", "position"])
+               .withColumn("id", node))
+    left = entries.select(F.col("id").alias("src"), "lon", "lat")
+    right = entries.select(F.col("id").alias("dst"), F.col("lon").alias("r_lon"),
+                           F.col("lat").alias("r_lat"))
+    edges = pairs_within(left, right, radius_m, ("lon", "lat"), ("r_lon", "r_lat"))
+    labels = connected_components(entries.select("id"), edges.select("src", "dst"))
+    grouped = entries.join(labels, "id").select("feed", "sensor", "position",
+                                                F.col("component").alias("group_id"))
+    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
+    return grouped.join(sizes, "group_id").select("feed", "sensor", "position", "group_id", "size")
+
+
 # ---------------------------------------------------------------- current readings
 
 def hourly_street_flow(spark: SparkSession, root: str) -> DataFrame:

@@ -192,6 +192,13 @@ def paired_bike_car(spark: SparkSession, root: str) -> DataFrame:
                   "paired_bike_car")
 
 
+def bike_car_hourly_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of hourly bicycle counts and matched-arc flow per counter site."""
+    f = Feeds.load(spark, root)
+    paired = M.paired_bike_car(f.counter, f.arc, M.close_bike_car_with_arc(f.counter, f.arc))
+    return M.hourly_correlation(paired)
+
+
 def paired_camera_car(spark: SparkSession, root: str) -> DataFrame:
     """Store each camera site next to its matched arc, hour by hour, lanes merged."""
     f = Feeds.load(spark, root)

@@ -240,6 +240,21 @@ def paired_bike_car(counter_readings: DataFrame, arc_readings: DataFrame,
                          F.col("k").alias("road_occupation"), "etat_trafic")
 
 
+def hourly_correlation(paired: DataFrame) -> DataFrame:
+    """Per (site, arc): rows with both values, and their Pearson correlation.
+
+    The correlation is NULL under three such rows or when either side is constant.
+    """
+    both = F.col("bike_users").isNotNull() & F.col("car_debit").isNotNull()
+    bike = F.when(both, F.col("bike_users"))
+    car = F.when(both, F.col("car_debit"))
+    stats = paired.groupBy("nom_compteur", "iu_ac").agg(
+        F.count(F.when(both, F.lit(1))).alias("n"), F.corr(bike, car).alias("_r"),
+        F.var_samp(bike).alias("_vb"), F.var_samp(car).alias("_vc"))
+    ok = (F.col("n") >= 3) & (F.col("_vb") > 0) & (F.col("_vc") > 0)
+    return stats.select("nom_compteur", "iu_ac", "n", F.when(ok, F.col("_r")).alias("correlation"))
+
+
 def paired_camera_car(camera_counts: DataFrame, arc_readings: DataFrame,
                       car_pairs: DataFrame) -> DataFrame:
     """Each camera site compared only with its matched arc, hour by hour, lanes merged."""

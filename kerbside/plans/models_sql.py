@@ -169,3 +169,12 @@ JOIN (SELECT label, t, SUM(nb_usagers) AS camera_bikes FROM camera_counts
       WHERE mode = 'Vélos' GROUP BY 1, 2) c ON c.label = p.label
 JOIN (SELECT nom_compteur, date, SUM(sum_counts) AS counter_bikes FROM counter_readings
       GROUP BY 1, 2) b ON b.nom_compteur = p.nom_compteur AND b.date = c.t""")
+BIKE_CAR_HOURLY_CORRELATION = f"""
+WITH p AS ({PAIRED_BIKE_CAR.replace('WITH ', 'WITH ', 1)})
+SELECT nom_compteur, iu_ac,
+       count(*) FILTER (WHERE bike_users IS NOT NULL AND car_debit IS NOT NULL) AS n,
+       CASE WHEN count(*) FILTER (WHERE bike_users IS NOT NULL AND car_debit IS NOT NULL) >= 3
+             AND var_samp(CASE WHEN car_debit IS NOT NULL THEN bike_users END) > 0
+             AND var_samp(CASE WHEN bike_users IS NOT NULL THEN car_debit END) > 0
+            THEN corr(bike_users, car_debit) END AS correlation
+FROM p GROUP BY 1, 2"""

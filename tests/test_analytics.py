@@ -74,3 +74,56 @@ def test_approx_quantiles_within_rank_bounds(spark, request, folder):
             lo = min(max(math.ceil((p - 0.01) * n), 1), n)
             hi = min(max(math.ceil((p + 0.01) * n), 1), n)
             assert xs[lo - 1] <= v <= xs[hi - 1]
+
+
+def _entries(root):
+    sql = f"""
+    SELECT DISTINCT feed, sensor, position, lon, lat FROM (
+      SELECT 'car' AS feed, iu_ac AS sensor, geo_point_2d AS position, lon, lat
+      FROM ({S.ARC_CATALOG})
+      UNION ALL SELECT 'bike', nom_compteur, coordinates, lon, lat FROM ({S.COUNTER_CATALOG})
+      UNION ALL SELECT 'cam', label, coordonnees_geo, lon, lat FROM ({S.CAMERA_CATALOG}))
+    WHERE lon IS NOT NULL"""
+    return duck(sql, root)
+
+
+def _haversine(a, b):
+    from kerbside.functions.geo import EARTH_RADIUS_M
+    p1, p2 = math.radians(a[1]), math.radians(b[1])
+    h = (math.sin((p2 - p1) / 2) ** 2
+         + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b[0] - a[0]) / 2) ** 2)
+    return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(min(1.0, h)))
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_co_located_groups_match_union_find(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    nodes = [(f"{f}|{s}|{p}", (lon, lat), (f, s, p)) for f, s, p, lon, lat in _entries(root)]
+    parent = {n: n for n, _, _ in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for i, (a, pa, _) in enumerate(nodes):
+        for b, pb, _ in nodes[i + 1:]:
+            if _haversine(pa, pb) < 50:
+                parent[find(a)] = find(b)
+    members = {}
+    for n, _, _ in nodes:
+        members.setdefault(find(n), []).append(n)
+    want = []
+    for n, _, key in nodes:
+        group = members[find(n)]
+        want.append(key + (min(group), len(group)))
+    assert_same_rows(A.co_located_sensor_groups(spark, root), want)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_hourly_correlation(spark, request, folder):
+    from kerbside.plans import jobs, models_sql
+    root = request.getfixturevalue(folder)
+    assert_same_rows(jobs.bike_car_hourly_correlation(spark, root),
+                     duck(models_sql.BIKE_CAR_HOURLY_CORRELATION, root))
