@@ -2,9 +2,11 @@
 
 Key sets derived from proximity tables are small next to the readings, so
 selections are written as left-semi joins: Spark never multiplies readings
-by repeated keys, and AQE turns the join into a broadcast once the key set
-is measured small.  The one exception, :func:`select_by_listed_ids`, keeps
-the multiplicity of the key list on purpose.
+by repeated keys.  The key set is checkpointed and counted first; under
+``BROADCAST_LIMIT`` rows it is broadcast, so the readings are filtered where
+they are read and never shuffled, and above it the join stays a shuffle
+join.  The one exception, :func:`select_by_listed_ids`, keeps the
+multiplicity of the key list on purpose.
 """
 
 from __future__ import annotations
@@ -14,11 +16,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.session import shared_dir
 
-def select_readings(readings: DataFrame, keys: DataFrame, key: str | Sequence[str]) -> DataFrame:
+# Largest key set broadcast to every task (rows); larger sets are shuffle-joined.
+BROADCAST_LIMIT = 2_000_000
+
+
+def bounded(keys: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """``keys`` made distinct and checkpointed; broadcast when its row count is under ``limit``.
+
+    The checkpoint stores the small key set once in the shared folder, so
+    counting it and joining with it do not recompute the plan behind it.
+    """
+    shared_dir(keys.sparkSession)
+    stored = keys.distinct().checkpoint()
+    return F.broadcast(stored) if stored.count() <= limit else stored
+
+
+def select_readings(readings: DataFrame, keys: DataFrame, key: str | Sequence[str],
+                    limit: int = BROADCAST_LIMIT) -> DataFrame:
     """Readings whose key value occurs in ``keys`` (byte-exact; NULL never matches)."""
     cols = [key] if isinstance(key, str) else list(key)
-    return readings.join(keys.select(*cols), cols, "left_semi")
+    return readings.join(bounded(keys.select(*cols), limit), cols, "left_semi")
 
 
 def select_by_listed_ids(readings: DataFrame, pairs: DataFrame, id_col: str,
@@ -29,7 +48,7 @@ def select_by_listed_ids(readings: DataFrame, pairs: DataFrame, id_col: str,
     alone, so an id listed under two names repeats its readings twice.
     Only the readings' own columns are returned.
     """
-    listed = pairs.select(*listed_cols).distinct().select(F.col(id_col).alias("_listed_id"))
+    listed = bounded(pairs.select(*listed_cols)).select(F.col(id_col).alias("_listed_id"))
     joined = readings.join(listed, readings[id_col] == F.col("_listed_id"), "inner")
     return joined.select(*[readings[c] for c in readings.columns])
 
@@ -38,6 +57,6 @@ def smallest_keys(df: DataFrame, cols: Sequence[str], n: int) -> DataFrame:
     """The ``n`` smallest distinct values of ``cols`` (byte order, then next column).
 
     A distributed top-n: each task keeps its own n best before they merge,
-    and the result has at most ``n`` rows, which bounds any broadcast of it.
+    and the result has at most ``n`` rows, so it is broadcast.
     """
-    return df.select(*cols).distinct().orderBy(*[F.col(c).asc() for c in cols]).limit(n)
+    return F.broadcast(df.select(*cols).distinct().orderBy(*[F.col(c).asc() for c in cols]).limit(n))

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.plans import models as M
-from kerbside.session import configure, warehouse_path
+from kerbside.session import configure, shared_dir, warehouse_path
 from kerbside.sources.lake import expose_view, read_table, store_table
 
 
@@ -40,6 +40,16 @@ def _store(spark: SparkSession, df: DataFrame, name: str, sort_by=None) -> DataF
     return store_table(df, warehouse_path(spark, name), sort_by=sort_by)
 
 
+def _once(spark: SparkSession, pairs: DataFrame) -> DataFrame:
+    """Checkpoint a small proximity result that several selections reuse.
+
+    It is computed once and read back from the shared folder, instead of
+    re-running the spatial join for every selection built on it.
+    """
+    shared_dir(spark)
+    return pairs.checkpoint()
+
+
 # ---------------------------------------------------------------- proximity
 
 def close_all_traffic_bike(spark: SparkSession, root: str, k: int = 3, radius_m: float = 250.0,
@@ -119,8 +129,9 @@ def selected_bike_car(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _triple(f: Feeds) -> DataFrame:
-    return M.close_triple(M.close_all_traffic_bike(f.camera, f.counter),
-                          M.close_all_traffic_car(f.camera, f.arc))
+    triple = M.close_triple(M.close_all_traffic_bike(f.camera, f.counter),
+                            M.close_all_traffic_car(f.camera, f.arc))
+    return _once(f.arc.sparkSession, triple)
 
 
 def selected_all_traffic_triple(spark: SparkSession, root: str) -> DataFrame:
@@ -144,7 +155,7 @@ def selected_bike_triple(spark: SparkSession, root: str) -> DataFrame:
 def merged_bike_car(spark: SparkSession, root: str) -> DataFrame:
     """Store the road-and-bicycle dashboard table, sorted by street, state, counter."""
     f = Feeds.load(spark, root)
-    pairs = M.close_bike_car(f.counter, f.arc)
+    pairs = _once(spark, M.close_bike_car(f.counter, f.arc))
     return _store(spark, M.merged_bike_car(M.selected_car_bike(f.arc, pairs),
                                            M.selected_bike_car(f.counter, pairs)),
                   "merged_bike_car", M.MERGED_BIKE_CAR_ORDER)
@@ -153,7 +164,7 @@ def merged_bike_car(spark: SparkSession, root: str) -> DataFrame:
 def merged_all_traffic_car(spark: SparkSession, root: str) -> DataFrame:
     """Store the camera-and-road dashboard table."""
     f = Feeds.load(spark, root)
-    pairs = M.close_all_traffic_car(f.camera, f.arc)
+    pairs = _once(spark, M.close_all_traffic_car(f.camera, f.arc))
     return _store(spark, M.merged_all_traffic_car(M.selected_all_traffic_car(f.camera, pairs),
                                                   M.selected_car_all_traffic(f.arc, pairs)),
                   "merged_all_traffic_car", M.MERGED_ALL_TRAFFIC_CAR_ORDER)
@@ -176,7 +187,7 @@ def mart_slice(spark: SparkSession, root: str, mode: str = "Vélos",
     Without ``street`` the street of the smallest matched arc is used.
     """
     f = Feeds.load(spark, root)
-    pairs = M.close_all_traffic_car(f.camera, f.arc)
+    pairs = _once(spark, M.close_all_traffic_car(f.camera, f.arc))
     merged = M.merged_all_traffic_car(M.selected_all_traffic_car(f.camera, pairs),
                                       M.selected_car_all_traffic(f.arc, pairs))
     if street is None:
