@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import haversine_m, lon_lat
+from kerbside.functions.geo import haversine_m
 from kerbside.functions.text import blank
 from kerbside.functions.time import extract_period_start, extract_rank, utc_day
+from kerbside.operators.catalog import feed_entries
 
 
 def duplicate_counts(readings: DataFrame, table_name: str, extract_col: str = "extract") -> DataFrame:
@@ -108,28 +109,22 @@ def moved_sensors(arc_readings: DataFrame, counter_readings: DataFrame,
     Distances are taken between the distinct usable points of one sensor
     only, which is its short list of installation places, not its readings.
     """
-    def one(df, feed, sensor, pos):
-        return (df.where(~blank(sensor) & ~blank(pos))
-                .select(F.lit(feed).alias("feed"), F.col(sensor).alias("sensor"),
-                        F.col(pos).alias("position")).distinct())
-
-    entries = (one(arc_readings, "car", "iu_ac", "geo_point_2d")
-               .unionByName(one(counter_readings, "bike", "nom_compteur", "coordinates"))
-               .unionByName(one(camera_counts, "cam", "label", "coordonnees_geo")))
+    entries = feed_entries(arc_readings, counter_readings, camera_counts, order).where(
+        ~blank("position"))
     counted = (entries.groupBy("feed", "sensor").agg(F.count(F.lit(1)).alias("positions"))
                .where(F.col("positions") >= 2))
-    lon, lat = lon_lat("position", order)
     points = (entries.join(counted.select("feed", "sensor"), ["feed", "sensor"], "left_semi")
-              .select("feed", "sensor", lon.alias("lon"), lat.alias("lat"))
-              .where(F.col("lon").isNotNull()).distinct())
-    other = points.select(F.col("feed").alias("_f"), F.col("sensor").alias("_s"),
-                          F.col("lon").alias("_lon"), F.col("lat").alias("_lat"))
-    spread = (points.join(other, (F.col("feed") == F.col("_f")) & (F.col("sensor") == F.col("_s")))
+              .where(F.col("lon").isNotNull()))
+    usable_counts = points.groupBy("feed", "sensor").agg(F.count(F.lit(1)).alias("_usable"))
+    spots = points.select("feed", "sensor", "lon", "lat").distinct()
+    other = spots.select(F.col("feed").alias("_f"), F.col("sensor").alias("_s"),
+                         F.col("lon").alias("_lon"), F.col("lat").alias("_lat"))
+    spread = (spots.join(other, (F.col("feed") == F.col("_f")) & (F.col("sensor") == F.col("_s")))
               .groupBy("feed", "sensor")
               .agg(F.max(haversine_m(F.col("lon"), F.col("lat"), F.col("_lon"), F.col("_lat")))
-                   .alias("max_distance"),
-                   F.countDistinct("lon", "lat").alias("_usable")))
-    spread = spread.select("feed", "sensor",
-                           F.when(F.col("_usable") >= 2, F.col("max_distance")).alias("max_distance"))
+                   .alias("max_distance")))
+    spread = (spread.join(usable_counts, ["feed", "sensor"])
+              .select("feed", "sensor",
+                      F.when(F.col("_usable") >= 2, F.col("max_distance")).alias("max_distance")))
     return counted.join(spread, ["feed", "sensor"], "left").select(
         "feed", "sensor", "positions", "max_distance")

@@ -79,11 +79,11 @@ MOVED_SENSORS = f"""
 WITH {_ENTRIES.strip()},
 named AS (SELECT * FROM entries WHERE position IS NOT NULL AND position <> ''),
 counted AS (SELECT feed, sensor, count(*) AS positions FROM named GROUP BY 1, 2 HAVING count(*) >= 2),
-pts AS (SELECT DISTINCT n.feed, n.sensor, lon, lat FROM
+pts AS (SELECT DISTINCT n.feed, n.sensor, n.position, lon, lat FROM
           (SELECT *, {_point('position')} FROM named) n
         JOIN counted c ON n.feed = c.feed AND n.sensor = c.sensor WHERE {_USABLE}),
 spread AS (SELECT a.feed, a.sensor, max({_distance('a', 'b')}) AS d,
-                  count(DISTINCT (a.lon, a.lat)) AS usable
+                  count(DISTINCT a.position) AS usable
            FROM pts a JOIN pts b ON a.feed = b.feed AND a.sensor = b.sensor GROUP BY 1, 2)
 SELECT c.feed, c.sensor, c.positions, CASE WHEN s.usable >= 2 THEN s.d END AS max_distance
 FROM counted c LEFT JOIN spread s ON c.feed = s.feed AND c.sensor = s.sensor"""
