@@ -36,8 +36,9 @@ class Feeds:
                    read_table(spark, root, "camera_counts"))
 
 
-def _store(spark: SparkSession, df: DataFrame, name: str, sort_by=None) -> DataFrame:
-    return store_table(df, warehouse_path(spark, name), sort_by=sort_by)
+def _store(spark: SparkSession, df: DataFrame, name: str, sort_by=None,
+           path: str | None = None) -> DataFrame:
+    return store_table(df, path or warehouse_path(spark, name), sort_by=sort_by)
 
 
 def _once(spark: SparkSession, pairs: DataFrame) -> DataFrame:
@@ -152,13 +153,16 @@ def selected_bike_triple(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- dashboards
 
-def merged_bike_car(spark: SparkSession, root: str) -> DataFrame:
-    """Store the road-and-bicycle dashboard table, sorted by street, state, counter."""
+def merged_bike_car(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Store the road-and-bicycle dashboard table, sorted by street, state, counter.
+
+    ``path`` overrides the table location (by default below the shared folder).
+    """
     f = Feeds.load(spark, root)
     pairs = _once(spark, M.close_bike_car(f.counter, f.arc))
     return _store(spark, M.merged_bike_car(M.selected_car_bike(f.arc, pairs),
                                            M.selected_bike_car(f.counter, pairs)),
-                  "merged_bike_car", M.MERGED_BIKE_CAR_ORDER)
+                  "merged_bike_car", M.MERGED_BIKE_CAR_ORDER, path)
 
 
 def merged_all_traffic_car(spark: SparkSession, root: str) -> DataFrame:
