@@ -274,10 +274,15 @@ def paired_camera_car(camera_counts: DataFrame, arc_readings: DataFrame,
 
 def paired_camera_bike(camera_counts: DataFrame, counter_readings: DataFrame,
                        bike_pairs: DataFrame, bike_mode: str = "Vélos") -> DataFrame:
-    """Bicycles seen by each camera site next to the counts of its nearby counters."""
+    """Bicycles seen by each camera site next to the counts of its nearby counters.
+
+    Every hour a camera reported counts as a camera row; its bicycle figure
+    is NULL when that hour has no non-NULL bicycle count.
+    """
     pairs = bike_pairs.select("label", "nom_compteur").distinct()
-    cam = (select_readings(camera_counts.where(F.col("mode") == F.lit(bike_mode)), pairs, "label")
-           .groupBy("label", "t").agg(F.sum("nb_usagers").alias("camera_bikes")))
+    bikes = F.when(F.col("mode") == F.lit(bike_mode), F.col("nb_usagers"))
+    cam = (select_readings(camera_counts, pairs, "label")
+           .groupBy("label", "t").agg(F.sum(bikes).alias("camera_bikes")))
     bike = (select_readings(counter_readings, pairs, "nom_compteur")
             .groupBy(F.col("nom_compteur").alias("_counter"), "date")
             .agg(F.sum("sum_counts").alias("counter_bikes")))

@@ -165,8 +165,8 @@ JOIN arc_readings r ON r.iu_ac = p.iu_ac AND r.t_1h = c.t""")
 PAIRED_CAMERA_BIKE = _with("""
 SELECT p.label, p.nom_compteur, c.t AS date, c.camera_bikes, b.counter_bikes
 FROM (SELECT DISTINCT label, nom_compteur FROM cam_bike) p
-JOIN (SELECT label, t, SUM(nb_usagers) AS camera_bikes FROM camera_counts
-      WHERE mode = 'Vélos' GROUP BY 1, 2) c ON c.label = p.label
+JOIN (SELECT label, t, SUM(nb_usagers) FILTER (WHERE mode = 'Vélos') AS camera_bikes
+      FROM camera_counts GROUP BY 1, 2) c ON c.label = p.label
 JOIN (SELECT nom_compteur, date, SUM(sum_counts) AS counter_bikes FROM counter_readings
       GROUP BY 1, 2) b ON b.nom_compteur = p.nom_compteur AND b.date = c.t""")
 BIKE_CAR_HOURLY_CORRELATION = f"""
