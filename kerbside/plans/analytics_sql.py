@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in :mod:`kerbside.plans.analytics`.
+"""Expected-result SQL (DuckDB dialect) for the jobs in :mod:`kerbside.plans.analytics`.
 
 Tests run these over the same tables registered as views under their names
 and compare the rows with the Spark jobs.  Days are UTC days whatever the

@@ -237,30 +237,37 @@ def refresh_models(spark: SparkSession, root: str) -> DataFrame:
     the spatial joins.  Returns one row per model with its row count.
     """
     f = Feeds.load(spark, root)
-    m1 = _store(spark, M.close_all_traffic_bike(f.camera, f.counter), "close_all_traffic_bike",
-                M.CLOSE_ALL_TRAFFIC_BIKE_ORDER)
-    m2 = _store(spark, M.close_all_traffic_car(f.camera, f.arc), "close_all_traffic_car",
-                M.CLOSE_ALL_TRAFFIC_CAR_ORDER)
-    m3 = _store(spark, M.close_bike_car(f.counter, f.arc), "close_bike_car", M.CLOSE_BIKE_CAR_ORDER)
-    m4 = _store(spark, M.close_triple(m1, m2), "close_triple")
-    m5 = expose_view(M.selected_all_traffic_car(f.camera, m2), "selected_all_traffic_car")
-    m6 = expose_view(M.selected_car_all_traffic(f.arc, m2), "selected_car_all_traffic")
-    m7 = expose_view(M.selected_car_bike(f.arc, m3), "selected_car_bike")
-    m8 = expose_view(M.selected_bike_car(f.counter, m3), "selected_bike_car")
-    m9 = expose_view(M.selected_all_traffic_triple(f.camera, m4), "selected_all_traffic_triple")
-    m10 = expose_view(M.selected_car_triple(f.arc, m4), "selected_car_triple")
-    m11 = expose_view(M.selected_bike_triple(f.counter, m4), "selected_bike_triple")
-    m12 = _store(spark, M.merged_bike_car(m7, m8), "merged_bike_car", M.MERGED_BIKE_CAR_ORDER)
-    m13 = _store(spark, M.merged_all_traffic_car(m5, m6), "merged_all_traffic_car",
-                 M.MERGED_ALL_TRAFFIC_CAR_ORDER)
-    m14 = _store(spark, M.merged_triple(m9, m10, m11), "merged_triple", M.MERGED_TRIPLE_ORDER)
+    cam_bike = _store(spark, M.close_all_traffic_bike(f.camera, f.counter), "close_all_traffic_bike",
+                      M.CLOSE_ALL_TRAFFIC_BIKE_ORDER)
+    cam_car = _store(spark, M.close_all_traffic_car(f.camera, f.arc), "close_all_traffic_car",
+                     M.CLOSE_ALL_TRAFFIC_CAR_ORDER)
+    bike_car = _store(spark, M.close_bike_car(f.counter, f.arc), "close_bike_car",
+                      M.CLOSE_BIKE_CAR_ORDER)
+    triple = _store(spark, M.close_triple(cam_bike, cam_car), "close_triple")
     built = {
-        "close_all_traffic_bike": m1, "close_all_traffic_car": m2, "close_bike_car": m3,
-        "close_triple": m4, "selected_all_traffic_car": m5, "selected_car_all_traffic": m6,
-        "selected_car_bike": m7, "selected_bike_car": m8, "selected_all_traffic_triple": m9,
-        "selected_car_triple": m10, "selected_bike_triple": m11, "merged_bike_car": m12,
-        "merged_all_traffic_car": m13, "merged_triple": m14,
+        "close_all_traffic_bike": cam_bike, "close_all_traffic_car": cam_car,
+        "close_bike_car": bike_car, "close_triple": triple,
+        "selected_all_traffic_car": M.selected_all_traffic_car(f.camera, cam_car),
+        "selected_car_all_traffic": M.selected_car_all_traffic(f.arc, cam_car),
+        "selected_car_bike": M.selected_car_bike(f.arc, bike_car),
+        "selected_bike_car": M.selected_bike_car(f.counter, bike_car),
+        "selected_all_traffic_triple": M.selected_all_traffic_triple(f.camera, triple),
+        "selected_car_triple": M.selected_car_triple(f.arc, triple),
+        "selected_bike_triple": M.selected_bike_triple(f.counter, triple),
     }
+    for name in list(built)[4:]:
+        built[name] = expose_view(built[name], name)
+    built["merged_bike_car"] = _store(
+        spark, M.merged_bike_car(built["selected_car_bike"], built["selected_bike_car"]),
+        "merged_bike_car", M.MERGED_BIKE_CAR_ORDER)
+    built["merged_all_traffic_car"] = _store(
+        spark, M.merged_all_traffic_car(built["selected_all_traffic_car"],
+                                        built["selected_car_all_traffic"]),
+        "merged_all_traffic_car", M.MERGED_ALL_TRAFFIC_CAR_ORDER)
+    built["merged_triple"] = _store(
+        spark, M.merged_triple(built["selected_all_traffic_triple"], built["selected_car_triple"],
+                               built["selected_bike_triple"]),
+        "merged_triple", M.MERGED_TRIPLE_ORDER)
     stored = {"close_all_traffic_bike", "close_all_traffic_car", "close_bike_car", "close_triple",
               "merged_bike_car", "merged_all_traffic_car", "merged_triple"}
     rows = [(name, "table" if name in stored else "view", df.count()) for name, df in built.items()]

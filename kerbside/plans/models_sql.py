@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each model returns.
+"""Expected-result SQL (DuckDB dialect) stating what each model returns.
 
 Tests run these over the same tables, registered as views under their
 names, and compare them with the Spark jobs.  The proximity statements

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the table folders, DuckDB oracles."""
+"""Shared fixtures: one local Spark session, the table folders, DuckDB result checks."""
 
 from __future__ import annotations
 

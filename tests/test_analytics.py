@@ -1,4 +1,4 @@
-"""Dashboard, quality and summary jobs against reference SQL run in DuckDB."""
+"""Dashboard, quality and summary jobs against expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -43,7 +43,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
-def test_job_matches_reference_sql(spark, request, folder, name, sql):
+def test_job_matches_expected_sql(spark, request, folder, name, sql):
     root = request.getfixturevalue(folder)
     assert_same_rows(getattr(A, name)(spark, root), duck(sql, root))
 

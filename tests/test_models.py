@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
-def test_model_matches_reference_sql(spark, request, folder, name, sql):
+def test_model_matches_expected_sql(spark, request, folder, name, sql):
     root = request.getfixturevalue(folder)
     result = getattr(jobs, name)(spark, root)
     assert_same_rows(result, duck(sql, root))
