@@ -127,3 +127,19 @@ def test_hourly_correlation(spark, request, folder):
     root = request.getfixturevalue(folder)
     assert_same_rows(jobs.bike_car_hourly_correlation(spark, root),
                      duck(models_sql.BIKE_CAR_HOURLY_CORRELATION, root))
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_merges_preserve_totals(spark, request, folder):
+    from pyspark.sql import functions as F
+    root = request.getfixturevalue(folder)
+    cam = spark.read.parquet(f"{root}/camera_counts.parquet")
+    bike = spark.read.parquet(f"{root}/counter_readings.parquet")
+    lanes = A.merge_lanes(spark, root).agg(F.sum("users"), F.sum("rows")).collect()[0]
+    assert lanes[0] == pytest.approx(cam.agg(F.sum("nb_usagers")).collect()[0][0])
+    assert lanes[1] == cam.count()
+    totals = A.counter_direction_totals(spark, root).agg(F.sum("sum_counts")).collect()[0][0]
+    named = bike.where(F.col("nom_compteur").isNotNull()).agg(F.sum("sum_counts")).collect()[0][0]
+    assert totals == pytest.approx(named)
+    shares = A.counter_direction_balance(spark, root).groupBy("site", "day").agg(F.sum("share").alias("s"))
+    assert shares.where(F.col("s").isNotNull() & (F.abs(F.col("s") - 1) > 1e-9)).count() == 0
