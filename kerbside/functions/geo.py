@@ -24,11 +24,22 @@ def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A decimal number, optionally signed and with an exponent, spaces around allowed;
+# NaN and infinities are not numbers here.
+DECIMAL = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def _number(text: Column) -> Column:
+    # Java's parser would also take forms such as '1d' or hex floats; only
+    # plain decimals count as numbers.
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
+
+
 def position_fields(pos: str | Column) -> tuple[Column, Column]:
     """The first two comma fields of a position, as doubles (NULL if not numbers)."""
     p = _c(pos)
-    first = F.split_part(p, F.lit(","), F.lit(1)).try_cast("double")
-    second = F.split_part(p, F.lit(","), F.lit(2)).try_cast("double")
+    first = _number(F.split_part(p, F.lit(","), F.lit(1)))
+    second = _number(F.split_part(p, F.lit(","), F.lit(2)))
     return first, second
 
 
