@@ -74,8 +74,10 @@ def store_table(df: DataFrame, path: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    back = df.sparkSession.read.schema(df.schema).parquet(path)
-    return back.select(*df.columns)
+    back = df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    # Scans pack files by size, not name, so the stored order is restated
+    # for readers that collect rows; counts and aggregations drop the sort.
+    return back.orderBy(*sort_columns(sort_by)) if sort_by else back
 
 
 def expose_view(df: DataFrame, name: str) -> DataFrame:
