@@ -106,24 +106,28 @@ def test_run_proximity(spark: SparkSession, root: str, n: int = 100) -> DataFram
 # ---------------------------------------------------------------- selections
 
 def selected_all_traffic_car(spark: SparkSession, root: str) -> DataFrame:
+    """Camera readings of the sites with a road arc within 100 m (named view)."""
     f = Feeds.load(spark, root)
     return expose_view(M.selected_all_traffic_car(f.camera, M.close_all_traffic_car(f.camera, f.arc)),
                        "selected_all_traffic_car")
 
 
 def selected_car_all_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Road readings of the arcs matched to a camera, once per listed street name (named view)."""
     f = Feeds.load(spark, root)
     return expose_view(M.selected_car_all_traffic(f.arc, M.close_all_traffic_car(f.camera, f.arc)),
                        "selected_car_all_traffic")
 
 
 def selected_car_bike(spark: SparkSession, root: str) -> DataFrame:
+    """Road readings of every arc on a street with an arc matched to a counter (named view)."""
     f = Feeds.load(spark, root)
     return expose_view(M.selected_car_bike(f.arc, M.close_bike_car(f.counter, f.arc)),
                        "selected_car_bike")
 
 
 def selected_bike_car(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly counts of the counters matched to an arc, directions summed per site (named view)."""
     f = Feeds.load(spark, root)
     return expose_view(M.selected_bike_car(f.counter, M.close_bike_car(f.counter, f.arc)),
                        "selected_bike_car")
@@ -136,17 +140,20 @@ def _triple(f: Feeds) -> DataFrame:
 
 
 def selected_all_traffic_triple(spark: SparkSession, root: str) -> DataFrame:
+    """Camera readings of the smallest three-sensor site label (named view)."""
     f = Feeds.load(spark, root)
     return expose_view(M.selected_all_traffic_triple(f.camera, _triple(f)),
                        "selected_all_traffic_triple")
 
 
 def selected_car_triple(spark: SparkSession, root: str) -> DataFrame:
+    """Road readings of the arc of the smallest three-sensor (arc, street) pair (named view)."""
     f = Feeds.load(spark, root)
     return expose_view(M.selected_car_triple(f.arc, _triple(f)), "selected_car_triple")
 
 
 def selected_bike_triple(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly counts of the two smallest three-sensor counter names, directions summed (named view)."""
     f = Feeds.load(spark, root)
     return expose_view(M.selected_bike_triple(f.counter, _triple(f)), "selected_bike_triple")
 
