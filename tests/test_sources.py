@@ -76,3 +76,23 @@ def test_conform_and_union_keep_every_row(spark):
     assert [r.iu_ac for r in rows] == ["1001", "1001"]
     assert rows[0].q == 1.5 and rows[1].q is None and rows[0].k is None
     assert rows[0].t_1h == dt.datetime(2018, 12, 31, 23, 0)
+
+
+def test_line_numbers_survive_split_files(spark):
+    folder = tempfile.mkdtemp(prefix="kerbside-test-")
+    lines = [";".join(CAR.columns)] + [f"{i};Rue {i};2019-03-01T10:00:00+01:00;{i};1;Fluide;;;;;Ouvert;1,2"
+                                       for i in range(2, 3001)]
+    _write(folder, "monthly_2019-03_000.csv", lines)
+    _write(folder, "monthly_2019-03_001.csv", lines[:50])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        read = read_text_lines(spark, folder, base=folder)
+        got = {(r.path, r.line_no): (r.line, r.header) for r in read.collect()}
+        assert read.rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    for name, expected in (("monthly_2019-03_000.csv", lines), ("monthly_2019-03_001.csv", lines[:50])):
+        for no, line in enumerate(expected, start=1):
+            assert got[(name, no)] == (line, expected[0])
+    assert len(got) == len(lines) + 50
