@@ -1,11 +1,14 @@
 """Connected components of a graph given as an edge DataFrame.
 
-Min-label propagation: every vertex starts with its own id as label and,
-round after round, takes the smallest label among itself and its
-neighbours, until no label changes.  Each round is one join and one
-aggregation by vertex, so work spreads over vertices whatever the size of
-a component; the labels are checkpointed every round, which cuts the
-lineage and lets a lost executor recompute from the last round only.
+Min-label propagation with pointer jumping: every vertex starts with its
+own id as label; each round it takes the smallest label among itself and
+its neighbours, then the previous round's label of that label (labels are
+vertex ids of the same component, so this only shortcuts).  Jumping lets a long chain settle
+in a logarithmic number of rounds instead of one round per link.  Each
+round is a few joins and aggregations keyed by vertex, so work spreads
+over vertices whatever the size of a component; labels are checkpointed
+every round, which cuts the lineage and lets a lost executor recompute
+from the last round only.
 """
 
 from __future__ import annotations
@@ -27,8 +30,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     for _ in range(max_rounds):
         offered = (links.join(labels, links.src == labels.id)
                    .select(F.col("dst").alias("id"), F.col("component")))
-        updated = (labels.unionByName(offered).groupBy("id")
-                   .agg(F.min("component").alias("component"))).checkpoint()
+        spread = (labels.unionByName(offered).groupBy("id")
+                  .agg(F.min("component").alias("component")))
+        hop = labels.select(F.col("id").alias("_via"), F.col("component").alias("_hop"))
+        updated = (spread.join(hop, spread.component == hop._via, "left")
+                   .select("id", F.least("component", F.coalesce("_hop", "component")).alias("component"))
+                   .checkpoint())
         changed = (updated.alias("u").join(labels.alias("o"), "id")
                    .where(F.col("u.component") < F.col("o.component")).limit(1).count())
         labels = updated
