@@ -236,19 +236,25 @@ def paired_camera_bike(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- whole refresh
 
-def refresh_models(spark: SparkSession, root: str) -> DataFrame:
+def refresh_models(spark: SparkSession, root: str, test_run: bool = False,
+                   test_rows: int = 100) -> DataFrame:
     """Rebuild all fourteen models in dependency order.
 
     Proximity tables are stored first and read back, so the selections and
     dashboards start from four small stored tables instead of re-running
-    the spatial joins.  Returns one row per model with its row count.
+    the spatial joins.  ``test_run`` caps every staging model except the
+    three-sensor table at ``test_rows`` rows for a quick development run.
+    Returns one row per model with its row count.
     """
+    def cap(df: DataFrame) -> DataFrame:
+        return M.development_cap(df, test_rows) if test_run else df
+
     f = Feeds.load(spark, root)
-    cam_bike = _store(spark, M.close_all_traffic_bike(f.camera, f.counter), "close_all_traffic_bike",
-                      M.CLOSE_ALL_TRAFFIC_BIKE_ORDER)
-    cam_car = _store(spark, M.close_all_traffic_car(f.camera, f.arc), "close_all_traffic_car",
+    cam_bike = _store(spark, cap(M.close_all_traffic_bike(f.camera, f.counter)),
+                      "close_all_traffic_bike", M.CLOSE_ALL_TRAFFIC_BIKE_ORDER)
+    cam_car = _store(spark, cap(M.close_all_traffic_car(f.camera, f.arc)), "close_all_traffic_car",
                      M.CLOSE_ALL_TRAFFIC_CAR_ORDER)
-    bike_car = _store(spark, M.close_bike_car(f.counter, f.arc), "close_bike_car",
+    bike_car = _store(spark, cap(M.close_bike_car(f.counter, f.arc)), "close_bike_car",
                       M.CLOSE_BIKE_CAR_ORDER)
     triple = _store(spark, M.close_triple(cam_bike, cam_car), "close_triple")
     built = {
@@ -263,7 +269,7 @@ def refresh_models(spark: SparkSession, root: str) -> DataFrame:
         "selected_bike_triple": M.selected_bike_triple(f.counter, triple),
     }
     for name in list(built)[4:]:
-        built[name] = expose_view(built[name], name)
+        built[name] = expose_view(cap(built[name]), name)
     built["merged_bike_car"] = _store(
         spark, M.merged_bike_car(built["selected_car_bike"], built["selected_bike_car"]),
         "merged_bike_car", M.MERGED_BIKE_CAR_ORDER)

@@ -51,3 +51,10 @@ def test_proximity_plan_has_no_nested_loop(spark, sf0001):
     f = jobs.Feeds.load(spark, sf0001)
     plan = M.close_bike_car(f.counter, f.arc)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
+def test_development_run_caps_staging_models(spark, sf0001):
+    summary = {r["model"]: r["row_count"]
+               for r in jobs.refresh_models(spark, sf0001, test_run=True, test_rows=5).collect()}
+    for name in ("close_all_traffic_bike", "close_bike_car", "selected_car_bike", "selected_bike_car"):
+        assert summary[name] <= 5
