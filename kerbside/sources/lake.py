@@ -65,7 +65,12 @@ def store_table(df: DataFrame, path: str,
     """
     out = df
     if sort_by:
-        out = out.orderBy(*sort_columns(sort_by))
+        # Range partitioning cannot split rows with equal sort keys; a hash
+        # of the whole row as last key lets a heavily repeated key spread
+        # over several tasks while the stored order stays the one asked for.
+        tiebreak = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tiebreak")
+        out = (out.select("*", tiebreak).orderBy(*sort_columns(sort_by), F.col("_tiebreak"))
+               .drop("_tiebreak"))
     elif partition_by:
         # Gather each partition value in few tasks; AQE splits a value that
         # holds an outsized share of the rows and merges small ones.
