@@ -111,6 +111,7 @@ def write_lake(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
 
     Only the partitions present in ``df`` are replaced (dynamic partition
     overwrite), so rerunning one period leaves the other periods alone.
+    The rebalance hint lets AQE spread a large period over several tasks.
     """
     (df.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
