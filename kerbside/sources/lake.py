@@ -75,7 +75,8 @@ def store_table(df: DataFrame, path: str,
         # Gather each partition value in few tasks; AQE splits a value that
         # holds an outsized share of the rows and merges small ones.
         out = out.hint("rebalance", *partition_by)
-    writer = out.write.mode("overwrite")
+    # A full replace drops every old partition, whatever the session default.
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
