@@ -1,0 +1 @@
+"""Landed text and ZIP archives, the Parquet lake, its tables and incremental changes."""

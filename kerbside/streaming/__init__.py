@@ -1,0 +1 @@
+"""Structured Streaming jobs: landed-file ingestion and incremental table maintenance."""
