@@ -70,15 +70,23 @@ def co_located_sensor_groups(spark: SparkSession, root: str, radius_m: float = 5
     entries = (catalog.usable(arcs.unionByName(counters).unionByName(cams))
                .dropDuplicates(["feed", "sensor", "position"])
                .withColumn("id", node))
-    left = entries.select(F.col("id").alias("src"), "lon", "lat")
-    right = entries.select(F.col("id").alias("dst"), F.col("lon").alias("r_lon"),
-                           F.col("lat").alias("r_lat"))
+    # Entries at the same point are linked by definition, so links are
+    # searched between distinct points only: many sensors on one spot cost
+    # one point, not a quadratic set of pairs.
+    points = (entries.select("lon", "lat").distinct()
+              .withColumn("pid", F.concat_ws("|", F.col("lon").cast("string"),
+                                             F.col("lat").cast("string"))))
+    left = points.select(F.col("pid").alias("src"), "lon", "lat")
+    right = points.select(F.col("pid").alias("dst"), F.col("lon").alias("r_lon"),
+                          F.col("lat").alias("r_lat"))
     edges = pairs_within(left, right, radius_m, ("lon", "lat"), ("r_lon", "r_lat"))
-    labels = connected_components(entries.select("id"), edges.select("src", "dst"))
-    grouped = entries.join(labels, "id").select("feed", "sensor", "position",
-                                                F.col("component").alias("group_id"))
-    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
-    return grouped.join(sizes, "group_id").select("feed", "sensor", "position", "group_id", "size")
+    labels = connected_components(points.select(F.col("pid").alias("id")), edges.select("src", "dst"))
+    placed = (entries.join(points, ["lon", "lat"])
+              .join(labels.withColumnRenamed("id", "pid"), "pid")
+              .select("feed", "sensor", "position", "id", "component"))
+    groups = placed.groupBy("component").agg(F.min("id").alias("group_id"),
+                                             F.count(F.lit(1)).alias("size"))
+    return placed.join(groups, "component").select("feed", "sensor", "position", "group_id", "size")
 
 
 # ---------------------------------------------------------------- current readings
