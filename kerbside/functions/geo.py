@@ -111,9 +111,11 @@ def grid_cell(lon: Column, lat: Column, side_m: float) -> Column:
     )
 
 
-def neighbour_offsets() -> Column:
-    """The 27 offsets of a cube and its neighbours, as an array of structs."""
-    offsets = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
+def neighbour_offsets(reach: int = 1, include_self: bool = True) -> Column:
+    """Offsets of a cube and its neighbours up to ``reach`` cubes away, as an array of structs."""
+    steps = range(-reach, reach + 1)
+    offsets = [(dx, dy, dz) for dx in steps for dy in steps for dz in steps
+               if include_self or (dx, dy, dz) != (0, 0, 0)]
     return F.array(*[
         F.struct(F.lit(dx).cast("long").alias("dx"), F.lit(dy).cast("long").alias("dy"),
                  F.lit(dz).cast("long").alias("dz"))

@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+import math
+
 from kerbside.functions.geo import cell_side, grid_cell, haversine_m, neighbour_offsets
 
 
@@ -87,3 +89,39 @@ def nearest_within(left: DataFrame, right: DataFrame, key: str | Sequence[str],
     ranked = rank_by_distance(pairs, key)
     return (ranked.where(F.col("rank") <= F.lit(int(k)))
             .withColumn("rank", F.col("rank").cast("long")))
+
+
+def link_edges(points: DataFrame, radius_m: float, id_col: str = "id",
+               point: tuple[str, str] = ("lon", "lat")) -> DataFrame:
+    """Edges (src, dst) whose connected components are those of "closer than ``radius_m``".
+
+    Points are placed in cubes of side radius/sqrt(3), slightly shrunk, so
+    any two points of one cube are closer than the radius: each cube's
+    points are linked to its smallest id (a star, linear in the points) and
+    no pair inside a cube is ever compared.  Pairs in different cubes, at
+    most two cubes apart, are compared exactly.  A crowded spot therefore
+    costs its points, not their pairs.
+    """
+    lon, lat = point
+    side = radius_m / math.sqrt(3) * (1 - 1e-6)
+    cells = (points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
+             .select(F.col(id_col).alias("_id"), F.col(lon).alias("_lon"), F.col(lat).alias("_lat"),
+                     grid_cell(F.col(lon), F.col(lat), side).alias("_cell"))
+             .select("_id", "_lon", "_lat", F.col("_cell.cx").alias("_cx"),
+                     F.col("_cell.cy").alias("_cy"), F.col("_cell.cz").alias("_cz")))
+    centre = cells.groupBy("_cx", "_cy", "_cz").agg(F.min("_id").alias("_hub"))
+    star = (cells.join(centre, ["_cx", "_cy", "_cz"])
+            .where(F.col("_id") != F.col("_hub"))
+            .select(F.col("_id").alias("src"), F.col("_hub").alias("dst")))
+    reach = math.ceil(radius_m / side)
+    other = (cells.withColumn("_off", F.explode(neighbour_offsets(reach, include_self=False)))
+             .select(F.col("_id").alias("_oid"), F.col("_lon").alias("_olon"),
+                     F.col("_lat").alias("_olat"),
+                     (F.col("_cx") + F.col("_off.dx")).alias("_cx"),
+                     (F.col("_cy") + F.col("_off.dy")).alias("_cy"),
+                     (F.col("_cz") + F.col("_off.dz")).alias("_cz")))
+    near = (cells.join(other, ["_cx", "_cy", "_cz"])
+            .where(haversine_m(F.col("_lon"), F.col("_lat"), F.col("_olon"), F.col("_olat"))
+                   < F.lit(float(radius_m)))
+            .select(F.col("_id").alias("src"), F.col("_oid").alias("dst")))
+    return star.unionByName(near)

@@ -16,7 +16,7 @@ from kerbside.functions.text import last_word, strip_last_word
 from kerbside.functions.time import utc_day
 from kerbside.operators import catalog, quality, series, sketches, timeseries
 from kerbside.operators.components import connected_components
-from kerbside.operators.proximity import pairs_within
+from kerbside.operators.proximity import link_edges
 from kerbside.operators.current import (
     current_arc_readings,
     current_camera_counts,
@@ -71,16 +71,13 @@ def co_located_sensor_groups(spark: SparkSession, root: str, radius_m: float = 5
                .dropDuplicates(["feed", "sensor", "position"])
                .withColumn("id", node))
     # Entries at the same point are linked by definition, so links are
-    # searched between distinct points only: many sensors on one spot cost
-    # one point, not a quadratic set of pairs.
+    # searched between distinct points only, and points sharing a small
+    # cube are linked without comparing them (see link_edges).
     points = (entries.select("lon", "lat").distinct()
               .withColumn("pid", F.concat_ws("|", F.col("lon").cast("string"),
                                              F.col("lat").cast("string"))))
-    left = points.select(F.col("pid").alias("src"), "lon", "lat")
-    right = points.select(F.col("pid").alias("dst"), F.col("lon").alias("r_lon"),
-                          F.col("lat").alias("r_lat"))
-    edges = pairs_within(left, right, radius_m, ("lon", "lat"), ("r_lon", "r_lat"))
-    labels = connected_components(points.select(F.col("pid").alias("id")), edges.select("src", "dst"))
+    edges = link_edges(points, radius_m, "pid")
+    labels = connected_components(points.select(F.col("pid").alias("id")), edges)
     placed = (entries.join(points, ["lon", "lat"])
               .join(labels.withColumnRenamed("id", "pid"), "pid")
               .select("feed", "sensor", "position", "id", "component"))

@@ -102,3 +102,36 @@ def test_no_python_in_plans(spark, sf0001, name):
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInArrow",
                         "MapInPandas", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert python_node not in plan
+
+
+@settings(max_examples=8, deadline=None)
+@given(seed=st.integers(0, 10_000), radius=st.sampled_from([5.0, 50.0, 300.0]))
+def test_link_edges_give_brute_force_components(spark, seed, radius):
+    from kerbside.operators.components import connected_components
+    from kerbside.operators.proximity import link_edges
+
+    rng = random.Random(seed)
+    centres = SPECIAL + [(rng.uniform(-180, 180), rng.uniform(-90, 90)) for _ in range(2)]
+    pts = [(i, _near(*rng.choice(centres), radius * rng.choice([0.2, 1.0, 3.0]), rng))
+           for i in range(60)]
+    df = spark.createDataFrame([(i, lon, lat) for i, (lon, lat) in pts], "id long, lon double, lat double")
+    labels = connected_components(df.select("id"), link_edges(df, radius))
+    got = {}
+    for r in labels.collect():
+        got.setdefault(r.component, set()).add(r.id)
+    parent = {i: i for i, _ in pts}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a in range(len(pts)):
+        for b in range(a + 1, len(pts)):
+            if _dist(pts[a][1], pts[b][1]) < radius:
+                parent[find(a)] = find(b)
+    want = {}
+    for i, _ in pts:
+        want.setdefault(find(i), set()).add(i)
+    assert sorted(map(sorted, got.values())) == sorted(map(sorted, want.values()))
