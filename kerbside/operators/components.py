@@ -23,9 +23,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst``
     (either direction is enough).  Returns ``id`` and ``component``.
     """
+    # The link list is used every round: store it once instead of rebuilding
+    # the edges each time.
     links = (edges.select("src", "dst")
              .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-             .where(F.col("src") != F.col("dst")).distinct())
+             .where(F.col("src") != F.col("dst")).distinct().checkpoint())
     labels = vertices.select("id", F.col("id").alias("component")).distinct().checkpoint()
     for _ in range(max_rounds):
         offered = (links.join(labels, links.src == labels.id)

@@ -114,12 +114,15 @@ def link_edges(points: DataFrame, radius_m: float, id_col: str = "id",
             .where(F.col("_id") != F.col("_hub"))
             .select(F.col("_id").alias("src"), F.col("_hub").alias("dst")))
     reach = math.ceil(radius_m / side)
-    other = (cells.withColumn("_off", F.explode(neighbour_offsets(reach, include_self=False)))
+    steps = F.sequence(F.lit(-reach).cast("long"), F.lit(reach).cast("long"))
+    other = (cells.withColumn("_dx", F.explode(steps)).withColumn("_dy", F.explode(steps))
+             .withColumn("_dz", F.explode(steps))
+             .where((F.col("_dx") != 0) | (F.col("_dy") != 0) | (F.col("_dz") != 0))
              .select(F.col("_id").alias("_oid"), F.col("_lon").alias("_olon"),
                      F.col("_lat").alias("_olat"),
-                     (F.col("_cx") + F.col("_off.dx")).alias("_cx"),
-                     (F.col("_cy") + F.col("_off.dy")).alias("_cy"),
-                     (F.col("_cz") + F.col("_off.dz")).alias("_cz")))
+                     (F.col("_cx") + F.col("_dx")).alias("_cx"),
+                     (F.col("_cy") + F.col("_dy")).alias("_cy"),
+                     (F.col("_cz") + F.col("_dz")).alias("_cz")))
     near = (cells.join(other, ["_cx", "_cy", "_cz"])
             .where(haversine_m(F.col("_lon"), F.col("_lat"), F.col("_olon"), F.col("_olat"))
                    < F.lit(float(radius_m)))
