@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Mean bytes of text in a block.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 #: Documents without an id come after all others.
 NO_ID = 2**63 - 1
 #: Rows between blocks and parts; ``level`` tells the steps of an operator apart.

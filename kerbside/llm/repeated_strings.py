@@ -71,7 +71,7 @@ def parse(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tupl
             times = -(-counts // PHRASE)
             nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
             starts, counts = np.repeat(starts, times) + nth * PHRASE, np.minimum(np.repeat(counts, times) - nth * PHRASE, PHRASE)
-        found.append((starts + at, counts, trigger[starts]))
+        found.append((starts + at, counts, mix(trigger[starts])))  # least values crowd at the low end: spread them
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     starts, counts, triggers = (np.concatenate(x) for x in zip(*found))
@@ -186,7 +186,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
             at = block.starts[(masks >> np.uint64(nth) & np.uint64(1)).astype(bool) & (block.counts > nth)]
             change[at + nth] += 1
             change[at + nth + length] -= 1
-        gone = np.cumsum(change[:-1]) > 0
+        gone = np.cumsum(change[:-1], dtype=np.int32) > 0
         stays, kept = ~gone, []
         for a, b in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist()):
             kept.append(block.data[a:b][stays[a:b]].tobytes())

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from kerbside.llm import exchange as X
-from kerbside.llm.arrays import find_words, sliding_min, text_bytes, word_windows
+from kerbside.llm.arrays import find_words, mix, sliding_min, text_bytes, word_windows
 
 #: The shortest level is at most this many words long.
 SHORTEST = 8
@@ -53,7 +53,8 @@ class _Block:
         """Windows of the second level, and the hash of the short window that stands for each."""
         short, wide = self.widths[:2]
         windows = np.flatnonzero(self.room >= wide)
-        return windows, sliding_min(word_windows(self.hashes, short), wide - short + 1)[windows]
+        least = sliding_min(word_windows(self.hashes, short), wide - short + 1)[windows]
+        return windows, mix(least)  # least values crowd at the low end: spread them
 
     def candidates(self, level: int, replied: pa.Table | None, parts: int) -> tuple[np.ndarray, np.ndarray, X.Distinct]:
         """Windows to test at ``level``, their hashes and the distinct ones."""
