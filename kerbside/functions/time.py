@@ -55,15 +55,18 @@ def extract_rank(extract: str | Column, order: Sequence[str] | None = None) -> C
     """Sortable age of an extract: larger is newer.
 
     With ``order`` (oldest first) the position in that list is used;
-    otherwise the publication date from :func:`extract_published`.
+    otherwise the publication date from :func:`extract_published`.  An extract
+    whose age is unknown fails the job: leaving it out would lose its readings.
     """
     e = _c(extract)
     if order:
         expr = F.lit(None).cast("int")
         for i, name in enumerate(order):
             expr = F.when(e == name, F.lit(i)).otherwise(expr)
-        return expr
-    return F.datediff(extract_published(e), F.lit("1970-01-01").cast("date"))
+    else:
+        expr = F.datediff(extract_published(e), F.lit("1970-01-01").cast("date"))
+    unknown = F.concat(F.lit("extract of unknown age: "), F.coalesce(e, F.lit("NULL")))
+    return F.coalesce(expr, F.raise_error(unknown).cast("int"))
 
 
 def extract_period_start(extract: str | Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest vertex id of its component.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst``
@@ -29,7 +29,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
              .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
              .where(F.col("src") != F.col("dst")).distinct().checkpoint())
     labels = vertices.select("id", F.col("id").alias("component")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:  # labels only fall, so this ends
         offered = (links.join(labels, links.src == labels.id)
                    .select(F.col("dst").alias("id"), F.col("component")))
         spread = (labels.unionByName(offered).groupBy("id")
@@ -43,4 +43,3 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         labels = updated
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -2,8 +2,8 @@
 
 Key sets derived from proximity tables are small next to the readings, so
 selections are written as left-semi joins: Spark never multiplies readings
-by repeated keys.  The key set is checkpointed and counted first; under
-``BROADCAST_LIMIT`` rows it is broadcast, so the readings are filtered where
+by repeated keys.  The key set is checkpointed and measured first; under
+``BROADCAST_BYTES`` it is broadcast, so the readings are filtered where
 they are read and never shuffled, and above it the join stays a shuffle
 join.  The one exception, :func:`select_by_listed_ids`, keeps the
 multiplicity of the key list on purpose.
@@ -18,23 +18,26 @@ from pyspark.sql import functions as F
 
 from kerbside.session import shared_dir
 
-# Largest key set broadcast to every task (rows); larger sets are shuffle-joined.
-BROADCAST_LIMIT = 2_000_000
+# Largest key set broadcast to every task, in bytes; larger sets are shuffle-joined.
+BROADCAST_BYTES = 64 << 20
+# What a row takes besides its values.
+ROW_BYTES = 64
 
 
-def bounded(keys: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """``keys`` made distinct and checkpointed; broadcast when its row count is under ``limit``.
+def bounded(keys: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """``keys`` made distinct and checkpointed; broadcast when its size is under ``limit`` bytes.
 
     The checkpoint stores the small key set once in the shared folder, so
-    counting it and joining with it do not recompute the plan behind it.
+    measuring it and joining with it do not recompute the plan behind it.
     """
     shared_dir(keys.sparkSession)
     stored = keys.distinct().checkpoint()
-    return F.broadcast(stored) if stored.count() <= limit else stored
+    values = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in stored.columns), F.lit(ROW_BYTES))
+    return F.broadcast(stored) if (stored.agg(F.sum(values)).first()[0] or 0) <= limit else stored
 
 
 def select_readings(readings: DataFrame, keys: DataFrame, key: str | Sequence[str],
-                    limit: int = BROADCAST_LIMIT) -> DataFrame:
+                    limit: int = BROADCAST_BYTES) -> DataFrame:
     """Readings whose key value occurs in ``keys`` (byte-exact; NULL never matches)."""
     cols = [key] if isinstance(key, str) else list(key)
     return readings.join(bounded(keys.select(*cols), limit), cols, "left_semi")

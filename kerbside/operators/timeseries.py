@@ -57,7 +57,7 @@ def linear_fill(observed: DataFrame, key: str, ts_col: str, value_col: str) -> D
     nxt = (observed.withColumn("_t1", F.lead(ts_col).over(w))
            .withColumn("_v1", F.lead(value_col).over(w)))
     upto = F.when(F.col("_t1").isNull(), F.col(ts_col)).otherwise(
-        F.col("_t1") - F.expr("INTERVAL 1 HOUR"))
+        F.greatest(F.col(ts_col), F.col("_t1") - F.expr("INTERVAL 1 MICROSECOND")))
     expanded = nxt.withColumn("_h", F.explode(F.sequence(F.col(ts_col), upto, F.expr("INTERVAL 1 HOUR"))))
     frac = ((F.unix_micros(F.col("_h")) - _micros(ts_col))
             / (F.unix_micros(F.col("_t1")) - _micros(ts_col)))

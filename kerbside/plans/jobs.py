@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.plans import models as M
 from kerbside.session import configure, shared_dir, warehouse_path
@@ -195,15 +196,14 @@ def mart_slice(spark: SparkSession, root: str, mode: str = "Vélos",
                street: str | None = None) -> DataFrame:
     """One vehicle class and street of the camera-car dashboard.
 
-    Without ``street`` the street of the smallest matched arc is used.
+    Without ``street`` the first street in order that has rows of the class is used.
     """
     f = Feeds.load(spark, root)
     pairs = _once(spark, M.close_all_traffic_car(f.camera, f.arc))
     merged = M.merged_all_traffic_car(M.selected_all_traffic_car(f.camera, pairs),
                                       M.selected_car_all_traffic(f.arc, pairs))
     if street is None:
-        first = pairs.where(pairs.libelle.isNotNull()).select("libelle").orderBy("libelle").limit(1).collect()
-        street = first[0][0] if first else ""
+        street = merged.where(merged.mode_of_transport == mode).agg(F.min("libelle")).first()[0] or ""
     return M.mart_slice(merged, mode, street)
 
 
@@ -236,25 +236,19 @@ def paired_camera_bike(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- whole refresh
 
-def refresh_models(spark: SparkSession, root: str, test_run: bool = False,
-                   test_rows: int = 100) -> DataFrame:
+def refresh_models(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild all fourteen models in dependency order.
 
     Proximity tables are stored first and read back, so the selections and
     dashboards start from four small stored tables instead of re-running
-    the spatial joins.  ``test_run`` caps every staging model except the
-    three-sensor table at ``test_rows`` rows for a quick development run.
-    Returns one row per model with its row count.
+    the spatial joins.  Returns one row per model with its row count.
     """
-    def cap(df: DataFrame) -> DataFrame:
-        return M.development_cap(df, test_rows) if test_run else df
-
     f = Feeds.load(spark, root)
-    cam_bike = _store(spark, cap(M.close_all_traffic_bike(f.camera, f.counter)),
+    cam_bike = _store(spark, M.close_all_traffic_bike(f.camera, f.counter),
                       "close_all_traffic_bike", M.CLOSE_ALL_TRAFFIC_BIKE_ORDER)
-    cam_car = _store(spark, cap(M.close_all_traffic_car(f.camera, f.arc)), "close_all_traffic_car",
+    cam_car = _store(spark, M.close_all_traffic_car(f.camera, f.arc), "close_all_traffic_car",
                      M.CLOSE_ALL_TRAFFIC_CAR_ORDER)
-    bike_car = _store(spark, cap(M.close_bike_car(f.counter, f.arc)), "close_bike_car",
+    bike_car = _store(spark, M.close_bike_car(f.counter, f.arc), "close_bike_car",
                       M.CLOSE_BIKE_CAR_ORDER)
     triple = _store(spark, M.close_triple(cam_bike, cam_car), "close_triple")
     built = {
@@ -269,7 +263,7 @@ def refresh_models(spark: SparkSession, root: str, test_run: bool = False,
         "selected_bike_triple": M.selected_bike_triple(f.counter, triple),
     }
     for name in list(built)[4:]:
-        built[name] = expose_view(cap(built[name]), name)
+        built[name] = expose_view(built[name], name)
     built["merged_bike_car"] = _store(
         spark, M.merged_bike_car(built["selected_car_bike"], built["selected_bike_car"]),
         "merged_bike_car", M.MERGED_BIKE_CAR_ORDER)

@@ -127,17 +127,6 @@ def test_run_cap(pairs: DataFrame, n: int = 100) -> DataFrame:
     return pairs.orderBy(F.col("distance").desc()).limit(n)
 
 
-def development_cap(df: DataFrame, n: int = 100) -> DataFrame:
-    """Development cap of any staging model: its first ``n`` rows in a total order.
-
-    Proximity tables keep their farthest matches; other tables order by all
-    columns, so a capped development run is repeatable.
-    """
-    if "distance" in df.columns:
-        return test_run_cap(df, n)
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).limit(n)
-
-
 # ---------------------------------------------------------------- selections
 
 CAM_COLUMNS = ["t", "label", "mode", "nb_usagers", "voie"]

@@ -52,8 +52,9 @@ def build_session(app_name: str = "kerbside", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """Base folder for stored results and checkpoints.
 
-    Read from ``spark.checkpoint.dir``; if the session has none, a private
-    temporary folder is made and registered as the checkpoint folder.
+    Read from ``spark.checkpoint.dir``; if a local session has none, a private
+    temporary folder is made and registered as the checkpoint folder.  On a
+    cluster the setting is required.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -61,6 +62,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         base = tempfile.mkdtemp(prefix="kerbside-")
         spark.sparkContext.setCheckpointDir(base)
     elif not spark.sparkContext.getCheckpointDir():

@@ -16,7 +16,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,18 +24,26 @@ from pyspark.sql import functions as F
 from kerbside.functions.time import month_start, utc_day
 
 
-def table_location(root: str, name: str) -> str:
+def file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = file_system(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def table_location(spark: SparkSession, root: str, name: str) -> str:
     """Location of table ``name`` below ``root``: ``name.parquet`` if present, else ``name``."""
     candidate = f"{root.rstrip('/')}/{name}.parquet"
-    if "://" in root and not root.startswith("file:"):
-        return candidate
-    local = candidate[len("file:"):] if candidate.startswith("file:") else candidate
-    return candidate if os.path.exists(local) else f"{root.rstrip('/')}/{name}"
+    return candidate if path_exists(spark, candidate) else f"{root.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of the lake by name."""
-    return spark.read.parquet(table_location(root, name))
+    return spark.read.parquet(table_location(spark, root, name))
 
 
 def sort_columns(sort_by: Sequence[str | tuple[str, bool] | Column]) -> list[Column]:
@@ -59,7 +66,8 @@ def store_table(df: DataFrame, path: str,
     """Replace the table at ``path`` with ``df`` and return it read back.
 
     ``sort_by`` writes the rows range-partitioned and sorted, so the files
-    taken in name order hold the table in that order.  ``partition_by``
+    taken in name order hold the table in that order; the returned rows are
+    not sorted again.  ``partition_by``
     writes one folder per value (each task first gathers its values with a
     shuffle on them, so every folder gets few files).
     """
@@ -80,10 +88,7 @@ def store_table(df: DataFrame, path: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    back = df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
-    # Scans pack files by size, not name, so the stored order is restated
-    # for readers that collect rows; counts and aggregations drop the sort.
-    return back.orderBy(*sort_columns(sort_by)) if sort_by else back
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def expose_view(df: DataFrame, name: str) -> DataFrame:

@@ -53,8 +53,22 @@ def test_proximity_plan_has_no_nested_loop(spark, sf0001):
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
 
 
-def test_development_run_caps_staging_models(spark, sf0001):
-    summary = {r["model"]: r["row_count"]
-               for r in jobs.refresh_models(spark, sf0001, test_run=True, test_rows=5).collect()}
-    for name in ("close_all_traffic_bike", "close_bike_car", "selected_car_bike", "selected_bike_car"):
-        assert summary[name] <= 5
+def test_mart_slice_is_the_dashboard_rows_of_a_street_with_traffic_of_the_class(spark, sf0001):
+    rows = duck(S.MERGED_ALL_TRAFFIC_CAR, sf0001)
+    street = min(r[4] for r in rows if r[2] == "Vélos" and r[4] is not None)
+    expected = [r for r in rows if r[2] == "Vélos" and r[4] == street]
+    assert expected
+    assert_same_rows(jobs.mart_slice(spark, sf0001), expected)
+
+
+def test_proximity_test_run_keeps_the_farthest_matches(spark, sf0001):
+    distances = sorted((r["distance"] for r in jobs.close_all_traffic_bike(spark, sf0001).collect()), reverse=True)[:100]
+    assert sorted((r["distance"] for r in jobs.test_run_proximity(spark, sf0001).collect()), reverse=True) == distances
+
+
+def test_stored_dashboard_files_hold_its_order(spark, sf0001):
+    stored = jobs.merged_bike_car(spark, sf0001)
+    files = sorted(stored.inputFiles())
+    rows = [r for f in files for r in spark.read.parquet(f).collect()]
+    streets = [r["libelle"] for r in rows if r["libelle"] is not None]
+    assert len(rows) == stored.count() and streets == sorted(streets, key=str.encode)

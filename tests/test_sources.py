@@ -96,3 +96,55 @@ def test_line_numbers_survive_split_files(spark):
         for no, line in enumerate(expected, start=1):
             assert got[(name, no)] == (line, expected[0])
     assert len(got) == len(lines) + 50
+
+
+def _land(folder, year, members):
+    """An archive of made-up road readings, one line per hour given."""
+    import zipfile
+    header = "iu_ac;libelle;t_1h;q;k;etat_trafic;iu_nd_amont;libelle_nd_amont;iu_nd_aval;libelle_nd_aval;etat_barre;date_debut;date_fin;geo_point_2d;geo_shape"
+    with zipfile.ZipFile(folder / f"opendata_txt_{year}.zip", "w") as archive:
+        for stem, hours in members.items():
+            lines = [header] + [f"1;Rue;{year}-01-01T{h:02}:00:00+01:00;1;2;Fluide;a;b;c;d;Ouvert;;;;" for h in hours]
+            archive.writestr(f"trafic_capteurs_{stem}.txt", "\n".join(lines))
+
+
+def test_rerun_of_a_year_replaces_it_as_a_whole(spark, tmp_path):
+    from kerbside.sources import ingest
+    landing, lake = tmp_path / "landing", str(tmp_path / "lake")
+    landing.mkdir()
+    for year in (2019, 2020):
+        _land(landing, year, {f"{year}_01_001": [1, 2], f"{year}_02_002": [3]})
+    stems = lambda df: sorted(r.stem for r in df.select("stem").distinct().collect())
+    assert stems(ingest.ingest_history(spark, str(landing), lake)) == ["2019_01_001", "2019_02_002", "2020_01_001", "2020_02_002"]
+    assert ingest.read_quarantine(spark, lake).count() == 0
+    _land(landing, 2019, {"2019_01_001": [5]})
+    again = ingest.ingest_history(spark, str(landing), lake, [2019])
+    assert stems(again) == ["2019_01_001", "2020_01_001", "2020_02_002"]
+    assert again.where("year = 2019").count() == 1 and again.where("year = 2020").count() == 3
+
+
+def test_corrected_lines_leave_the_quarantine(spark, tmp_path):
+    from kerbside.schemas import CAR
+    from kerbside.sources import ingest
+    landing, lake = tmp_path / "car", str(tmp_path / "lake")
+    landing.mkdir()
+    header = ";".join(CAR.columns)
+    good = ";".join({"t_1h": "2024-01-01T01:00:00+01:00", "q": "1", "k": "2"}.get(c, "x") for c in CAR.columns)
+    for name, line in (("monthly_2024-01_001.csv", "broken"), ("monthly_2024-02_001.csv", "broken too")):
+        (landing / name).write_text(f"{header}\n{good}\n{line}\n")
+    ingest.ingest_extracts(spark, str(landing), lake, CAR)
+    assert ingest.read_quarantine(spark, lake).count() == 2
+    (landing / "monthly_2024-01_001.csv").write_text(f"{header}\n{good}\n")
+    (landing / "monthly_2024-02_001.csv").unlink()
+    ingest.ingest_extracts(spark, str(landing), lake, CAR)
+    assert [r.line for r in ingest.read_quarantine(spark, lake).collect()] == ["broken too"]
+
+
+def test_extracts_of_unknown_age_are_an_error(spark):
+    import pytest
+    from kerbside.operators.current import newest_extract_rows
+    rows = spark.createDataFrame([("a", 1, "monthly_2024-01"), ("b", 2, "special")], "k string, v int, extract string")
+    with pytest.raises(Exception, match="unknown age: special"):
+        newest_extract_rows(rows, ["k"]).collect()
+    with pytest.raises(Exception, match="unknown age: special"):
+        newest_extract_rows(rows, ["k"], order=["monthly_2024-01"]).collect()
