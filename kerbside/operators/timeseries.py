@@ -8,6 +8,8 @@ arc no longer concentrates work in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,6 +108,22 @@ def state_transitions(readings: DataFrame, key: str, ts_col: str, state_col: str
             .agg(F.count(F.lit(1)).alias("transitions")))
 
 
+def state_episodes(readings: DataFrame, key: str, ts_col: str, state_col: str, states: Sequence[str]) -> DataFrame:
+    """Maximal runs of consecutive hours that a sensor spends in any of ``states``.
+
+    An hour without an agreed state ends a run.  Returns the key, ``first_hour``,
+    ``last_hour``, ``hours``, and ``state_hours``: the hours of the run in each state.
+    """
+    inside = hourly_states(readings, key, ts_col, state_col).where(F.col("state").isin(*states))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(ts_col))
+    # Hours that follow each other keep the same distance to their place in the order.
+    run = F.unix_micros(F.col(ts_col)) - place * F.lit(HOUR_US)
+    counts = [F.count_if(F.col("state") == s).alias(s) for s in states]
+    return (inside.withColumn("_run", run).groupBy(key, "_run")
+            .agg(F.min(ts_col).alias("first_hour"), F.max(ts_col).alias("last_hour"), F.count(F.lit(1)).alias("hours"),
+                 F.struct(*counts).alias("state_hours")).drop("_run"))
+
+
 def daily_peak(hourly: DataFrame, key: str, ts_col: str, value_col: str) -> DataFrame:
     """Per sensor and UTC day: the hour of the largest value (earliest on ties),
     that value, and the day's total."""

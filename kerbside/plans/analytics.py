@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.text import last_word, strip_last_word
-from kerbside.functions.time import utc_day
+from kerbside.functions.time import utc_day, utc_month
 from kerbside.operators import catalog, quality, series, sketches, timeseries
 from kerbside.operators.components import connected_components
 from kerbside.operators.proximity import link_edges
@@ -23,6 +23,7 @@ from kerbside.operators.current import (
     current_counter_readings,
 )
 from kerbside.operators.series import merge_directions
+from kerbside.plans import models as M
 from kerbside.plans.jobs import Feeds
 
 # ---------------------------------------------------------------- catalogues
@@ -161,6 +162,32 @@ def state_transitions(spark: SparkSession, root: str) -> DataFrame:
     return timeseries.state_transitions(r, "iu_ac", "t_1h", "etat_trafic")
 
 
+def congestion_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each unbroken spell of saturated or blocked hours on a road arc."""
+    r = current_arc_readings(Feeds.load(spark, root).arc)
+    spells = timeseries.state_episodes(r, "iu_ac", "t_1h", "etat_trafic", ("Saturé", "Bloqué"))
+    return spells.select("iu_ac", "first_hour", "last_hour", "hours", F.col("state_hours")["Bloqué"].alias("blocked_hours"))
+
+
+def camera_counter_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Bicycles seen by each camera site over those of its nearby counters, per UTC month.
+
+    Only hours with both counts enter the sums; a month in which the counters
+    were silent whenever the camera counted has no ratio.
+    """
+    f = Feeds.load(spark, root)
+    pairs = M.close_all_traffic_bike(f.camera, f.counter).select("label", "nom_compteur").distinct()
+    seen = (current_camera_counts(f.camera).where((F.col("mode") == "Vélos") & F.col("t").isNotNull())
+            .groupBy("label", F.col("t").alias("hour")).agg(F.sum("nb_usagers").alias("camera")).where("camera is not null"))
+    seen = seen.join(pairs.select("label").distinct(), "label", "left_semi")
+    counted = (current_counter_readings(f.counter).where(F.col("date").isNotNull()).join(pairs, "nom_compteur")
+               .groupBy("label", F.col("date").alias("hour")).agg(F.sum("sum_counts").alias("counter")).where("counter is not null"))
+    both = F.col("counter").isNotNull()
+    sums = (seen.join(counted, ["label", "hour"], "left").groupBy("label", utc_month("hour").alias("month"))
+            .agg(F.count_if(both).alias("hours"), F.sum(F.when(both, F.col("camera"))).alias("camera_bikes"), F.sum("counter").alias("counter_bikes")))
+    return sums.withColumn("ratio", F.when(F.col("counter_bikes") != 0, F.col("camera_bikes") / F.col("counter_bikes")))
+
+
 def hour_over_hour_change(spark: SparkSession, root: str) -> DataFrame:
     """Change of each counter channel's count from the previous hour."""
     r = current_counter_readings(Feeds.load(spark, root).counter).where(F.col("date").isNotNull())

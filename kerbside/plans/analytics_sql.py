@@ -7,6 +7,8 @@ DuckDB session zone.
 
 from __future__ import annotations
 
+from kerbside.plans.models_sql import CLOSE_ALL_TRAFFIC_BIKE
+
 from kerbside.plans.models_sql import _USABLE, _distance, _point
 
 
@@ -149,6 +151,26 @@ SELECT p.state AS from_state, c.state AS to_state, count(*) AS transitions
 FROM st c JOIN st p ON c.iu_ac = p.iu_ac AND p.t_1h = c.t_1h - INTERVAL 1 HOUR
 GROUP BY 1, 2"""
 
+CONGESTION_EPISODES = f"""
+WITH st AS (
+  SELECT iu_ac, t_1h, min(etat_trafic) AS state FROM {CURRENT_ARCS} WHERE t_1h IS NOT NULL
+  GROUP BY 1, 2 HAVING count(DISTINCT etat_trafic) = 1 AND min(etat_trafic) IN ('Saturé', 'Bloqué')),
+starts AS (SELECT st.*, NOT EXISTS (SELECT 1 FROM st p WHERE p.iu_ac = st.iu_ac AND p.t_1h = st.t_1h - INTERVAL 1 HOUR) AS opens FROM st),
+runs AS (SELECT *, sum(opens::INT) OVER (PARTITION BY iu_ac ORDER BY t_1h) AS run FROM starts)
+SELECT iu_ac, min(t_1h) AS first_hour, max(t_1h) AS last_hour, count(*) AS hours, count(*) FILTER (state = 'Bloqué') AS blocked_hours
+FROM runs GROUP BY iu_ac, run"""
+
+CAMERA_COUNTER_CALIBRATION = f"""
+WITH pairs AS (SELECT DISTINCT label, nom_compteur FROM ({CLOSE_ALL_TRAFFIC_BIKE})),
+cam AS (SELECT label, t AS hour, sum(nb_usagers) AS camera FROM {CURRENT_CAMERAS}
+        WHERE mode = 'Vélos' AND t IS NOT NULL AND label IN (SELECT label FROM pairs) GROUP BY 1, 2 HAVING count(nb_usagers) > 0),
+cnt AS (SELECT label, date AS hour, sum(sum_counts) AS counter FROM {CURRENT_COUNTERS} JOIN pairs USING (nom_compteur)
+        WHERE date IS NOT NULL GROUP BY 1, 2 HAVING count(sum_counts) > 0)
+SELECT label, CAST(date_trunc('month', timezone('UTC', hour)) AS DATE) AS month, count(counter) AS hours,
+       sum(camera) FILTER (counter IS NOT NULL) AS camera_bikes, sum(counter) AS counter_bikes,
+       CASE WHEN sum(counter) <> 0 THEN sum(camera) FILTER (counter IS NOT NULL) / sum(counter) END AS ratio
+FROM cam LEFT JOIN cnt USING (label, hour) GROUP BY 1, 2"""
+
 HOUR_OVER_HOUR_CHANGE = f"""
 WITH c AS (SELECT id_compteur, date, sum(sum_counts) AS count FROM {CURRENT_COUNTERS}
            WHERE date IS NOT NULL GROUP BY 1, 2)

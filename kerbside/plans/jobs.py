@@ -192,18 +192,23 @@ def merged_triple(spark: SparkSession, root: str) -> DataFrame:
                   "merged_triple", M.MERGED_TRIPLE_ORDER)
 
 
-def mart_slice(spark: SparkSession, root: str, mode: str = "Vélos",
+def mart_slice(spark: SparkSession, root: str, mode: str | None = None,
                street: str | None = None) -> DataFrame:
     """One vehicle class and street of the camera-car dashboard.
 
-    Without ``street`` the first street in order that has rows of the class is used.
+    What is left out is chosen so that there are rows: the first class in order,
+    and the first street with readings of the class.
     """
     f = Feeds.load(spark, root)
     pairs = _once(spark, M.close_all_traffic_car(f.camera, f.arc))
     merged = M.merged_all_traffic_car(M.selected_all_traffic_car(f.camera, pairs),
                                       M.selected_car_all_traffic(f.arc, pairs))
-    if street is None:
-        street = merged.where(merged.mode_of_transport == mode).agg(F.min("libelle")).first()[0] or ""
+    if mode is None or street is None:
+        wanted = F.lit(True)
+        for column, value in (("mode_of_transport", mode), ("libelle", street)):
+            wanted &= F.col(column).isNotNull() if value is None else F.col(column) == value
+        first = merged.where(wanted).agg(F.min(F.struct("mode_of_transport", "libelle"))).first()[0] or ("", "")
+        mode, street = mode or first[0], street or first[1]
     return M.mart_slice(merged, mode, street)
 
 

@@ -25,6 +25,8 @@ CASES = [
     ("top_streets_daily", S.TOP_STREETS_DAILY),
     ("rolling_24h_flow", S.ROLLING_24H_FLOW),
     ("state_transitions", S.STATE_TRANSITIONS),
+    ("congestion_episodes", S.CONGESTION_EPISODES),
+    ("camera_counter_calibration", S.CAMERA_COUNTER_CALIBRATION),
     ("hour_over_hour_change", S.HOUR_OVER_HOUR_CHANGE),
     ("counter_weekday_profile", S.COUNTER_WEEKDAY_PROFILE),
     ("counter_direction_totals", S.COUNTER_DIRECTION_TOTALS),
