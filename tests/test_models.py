@@ -53,12 +53,12 @@ def test_proximity_plan_has_no_nested_loop(spark, sf0001):
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
 
 
-def test_mart_slice_is_the_dashboard_rows_of_a_street_with_traffic_of_the_class(spark, sf0001):
-    rows = duck(S.MERGED_ALL_TRAFFIC_CAR, sf0001)
+def test_mart_slice_is_the_dashboard_rows_of_a_street_with_traffic_of_the_class(spark, odd):
+    rows = duck(S.MERGED_ALL_TRAFFIC_CAR, odd)
     mode, street = min((r[2], r[4]) for r in rows if r[2] is not None and r[4] is not None)
     expected = [r for r in rows if (r[2], r[4]) == (mode, street)]
-    assert_same_rows(jobs.mart_slice(spark, sf0001), expected)
-    assert_same_rows(jobs.mart_slice(spark, sf0001, mode=mode), expected)
+    assert_same_rows(jobs.mart_slice(spark, odd), expected)
+    assert_same_rows(jobs.mart_slice(spark, odd, mode=mode), expected)
 
 
 def test_proximity_test_run_keeps_the_farthest_matches(spark, sf0001):
