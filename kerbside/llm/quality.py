@@ -17,10 +17,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.language import sample_texts
-
 #: Mean bytes of labelled text of each kind that the dictionaries and the curve are fitted to.
 SAMPLE_BYTES = 8 << 20
+#: What a text counts in the sample besides its bytes.
+ROW_BYTES = 64
 #: Bytes of a dictionary.
 DICTIONARY = 1 << 18
 #: Texts are cut into samples of this many bytes to train a dictionary.
@@ -30,6 +30,22 @@ LEVEL = 3
 PRIOR = 200
 
 
+def sample_labelled(docs: DataFrame, labels: DataFrame, size: int) -> tuple[dict[bool, list[bytes]], dict[bool, int]]:
+    """About ``size`` bytes of whole texts of each label, ordered by their hash, and the number of texts with each label.
+
+    The sample is drawn from ids and text sizes alone, so that only its own
+    texts, whose number is bounded by ``size``, ever move.
+    """
+    narrow = docs.where("text != ''").select("id", (F.octet_length("text") + ROW_BYTES).alias("size")).join(labels, "id")
+    totals = narrow.groupBy("label").agg(F.count("*").alias("count"), (F.lit(float(size)) / F.sum("size")).alias("share")).collect()  # two rows
+    share = F.coalesce(*[F.when(F.col("label") == r["label"], F.lit(r["share"])) for r in totals], F.lit(0.0))
+    chosen = narrow.where((F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 20)) + 0.5) / (1 << 20) < share).select("id", "label")
+    texts: dict[bool, list[bytes]] = {}
+    for label, _, text in sorted(docs.join(F.broadcast(chosen), "id").where("text != ''").select("label", F.xxhash64("text"), "text").distinct().collect()):
+        texts.setdefault(label, []).append(text.encode())
+    return texts, {r["label"]: r["count"] for r in totals}
+
+
 def train_dictionary(texts: list[bytes]) -> bytes:
     """A compression dictionary of the strings that recur in ``texts``."""
     try:
@@ -63,26 +79,26 @@ def fit_curve(x: np.ndarray, good: np.ndarray, weight: np.ndarray) -> tuple[floa
     return float(beta[0]), float(beta[1])
 
 
-def quality_scorer(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", sample_bytes: int = SAMPLE_BYTES):
-    """Learn from ``labelled`` (label 1 is good, 0 is bad) and return a function from a text column to a score.
+def quality_scorer(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
+                   sample_bytes: int = SAMPLE_BYTES):
+    """Learn from the texts of ``docs`` by their ``labels`` (1 is good, 0 is bad) and return a function from a text column to a score.
 
     The score lies between 0 and 1; higher means label 1 is likelier.  Null and
     empty texts get the score of a text that resembles neither side.  Texts are
     compressed whole.  Without labels of both kinds every score is the share of
     good labels (0.5 without any).
     """
-    labels = labelled.select(F.col(text_col).alias("text"), (F.col(label_col) > 0).cast("string").alias("label")).where("label is not null")
-    totals = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}  # two rows
-    texts = sample_texts(labels, "text", "label", sample_bytes)
-    sides = [texts.get("true", []), texts.get("false", [])]
+    texts, totals = sample_labelled(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
+                                    labels.select(F.col(id_col).alias("id"), (F.col(label_col) > 0).alias("label")).where("label is not null"), sample_bytes)
+    sides = [texts.get(True, []), texts.get(False, [])]
     dictionaries, curve = [b"", b""], (0.0, 0.0)
     if all(len(side) > 1 for side in sides):
         dictionaries = [train_dictionary(side[::2]) for side in sides]
         unseen = [size_difference(side[1::2], *map(compressor, dictionaries)) for side in sides]
-        weight = np.concatenate([np.full(len(x), totals[k] / len(x)) for x, k in zip(unseen, ("true", "false"))])
+        weight = np.concatenate([np.full(len(x), totals[k] / len(x)) for x, k in zip(unseen, (True, False))])
         curve = fit_curve(np.concatenate(unseen), np.repeat([1.0, 0.0], [len(x) for x in unseen]), weight)
     elif totals:
-        share = (totals.get("true", 0) + 0.5) / (sum(totals.values()) + 1)
+        share = (totals.get(True, 0) + 0.5) / (sum(totals.values()) + 1)
         curve = float(np.log(share / (1 - share))), 0.0
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

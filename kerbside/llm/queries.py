@@ -48,7 +48,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's quality, learning from labels outside the held-out fifth."""
     docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
-    score = quality_scorer(docs.where(~held_out).join(labels.select("doc_id", "quality"), "doc_id"))
+    score = quality_scorer(docs.where(~held_out), labels)
     return docs.select("doc_id", held_out.alias("held_out"), score("text").alias("score")).withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
 

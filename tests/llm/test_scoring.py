@@ -41,7 +41,8 @@ def test_quality_follows_labels_on_texts_not_learned_from(spark):
     good, bad = babble("abcdefgh", 3, 120), [t.upper().replace(" ", "!! ") for t in babble("abcdefgh", 3, 120)]
     rows = spark.createDataFrame([(1, t) for t in good] + [(0, t) for t in bad] + [(None, "x"), (1, None)], "quality int, text string")
     rows = rows.withColumn("n", F.monotonically_increasing_id())
-    score = quality_scorer(rows.where("n % 2 = 0"))
+    rows = spark.createDataFrame(rows.collect(), rows.schema)  # fixed ids
+    score = quality_scorer(rows.where("n % 2 = 0"), rows, id_col="n")
     held_out = rows.where("n % 2 = 1 and length(text) > 3").select("quality", score("text").alias("score")).collect()
     assert sum((r.score >= 0.5) == r.quality for r in held_out) >= 0.95 * len(held_out)
     odd = spark.createDataFrame([(None,), ("",), ("long " * 100000,)], "text string").select(score("text").alias("s")).collect()
@@ -50,8 +51,8 @@ def test_quality_follows_labels_on_texts_not_learned_from(spark):
 
 @pytest.mark.parametrize("labels, low, high", [([], 0.5, 0.5), ([1, 1, 1], 0.5, 1)])
 def test_quality_without_both_labels_is_constant(spark, labels, low, high):
-    rows = spark.createDataFrame([(q, f"text {i}") for i, q in enumerate(labels)], "quality int, text string")
-    scored = spark.createDataFrame([("a",), ("b b b",)], "text string").select(quality_scorer(rows)("text").alias("s")).distinct().collect()
+    rows = spark.createDataFrame([(i, q, f"text {i}") for i, q in enumerate(labels)], "doc_id long, quality int, text string")
+    scored = spark.createDataFrame([("a",), ("b b b",)], "text string").select(quality_scorer(rows, rows)("text").alias("s")).distinct().collect()
     assert len(scored) == 1 and low <= scored[0].s <= high
 
 
