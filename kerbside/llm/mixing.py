@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kerbside.session import shared_dir
 
 #: Bits of the hash that one histogram resolves; the bits of all levels add up to the hash.
-LEVEL_BITS = (16, 16, 16, 15)
+LEVEL_BITS = (12, 12, 13, 13, 13)
 #: A document is taken this many times at most.
 MOST_REPEATS = 3
 WORD = r"[^\x20\x09-\x0D]+"
