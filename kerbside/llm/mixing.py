@@ -21,6 +21,8 @@ from kerbside.session import shared_dir
 LEVEL_BITS = (12, 12, 13, 13, 13)
 #: A document is taken this many times at most.
 MOST_REPEATS = 3
+#: Sources whose thresholds are sent to every task; more are joined by a shuffle.
+MOST_BROADCAST = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -52,23 +54,31 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most:
     return table.select("source", "source_size", F.least(F.col("weight") * rate, F.col("cap").cast("double")).alias("target"))
 
 
+def _small(table: DataFrame) -> DataFrame:
+    """Broadcast a stored table of one row per source, unless there are too many sources."""
+    return F.broadcast(table) if table.count() <= MOST_BROADCAST else table
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+                weights: tuple[int, ...] = (1, 2, 3), with_text: bool = False) -> DataFrame:
     """Decide how often each document enters a mix of all sources by weight.
 
-    Returns one row per document: ``row`` (its other columns), ``size`` in
-    words, ``source_size``, ``target`` (words its source should give) and
+    Returns one row per document: ``row`` (its other columns, and the
+    text too if ``with_text``), ``size`` in words, ``source_size``, ``target`` (words its source should give) and
     ``repeats`` (0 to 3).  Documents without words never enter; a null source is
     a source of its own; rows that share an id share their fate.  The words taken
     from a source miss its target by at most half the document on the boundary.
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    rest = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
-    ticket = F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 1)  # 63 bits, never negative
-    # Texts are read once; later steps use these narrow rows.
-    rows = docs.select(F.struct(*rest).alias("row"), F.col(source_col).alias("source"), count_words(F.col(text_col)).alias("size"),
-                       ticket.alias("ticket")).checkpoint()
+
+    def measured(columns: list[str]) -> DataFrame:
+        ticket = F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 1)  # 63 bits, never negative
+        return docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.col(source_col).alias("source"),
+                           count_words(F.col(text_col)).alias("size"), ticket.alias("ticket"))
+
+    # All decisions are made on these narrow rows.
+    rows = measured([c for c in docs.columns if c != text_col]).checkpoint()
     goals = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
     goals = goals.withColumn("whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
     goals = goals.withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size"))
@@ -76,7 +86,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     state = goals.select("source", "budget", F.lit(0).cast("long").alias("prefix")).checkpoint()
     left = sum(LEVEL_BITS)
     for bits in LEVEL_BITS:
-        inside = rows.join(F.broadcast(state) if state.count() < 10_000 else state,
+        inside = rows.join(_small(state),
                            rows.source.eqNullSafe(state.source) & (F.shiftright(rows.ticket, left) == state.prefix))
         left -= bits
         sums = inside.groupBy(rows.source, F.shiftright(rows.ticket, left).alias("bucket"), "budget").agg(F.sum("size").alias("size"))
@@ -93,4 +103,6 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.col("source").alias("_source"), "source_size", "target", "whole", "threshold").checkpoint()
     extra = F.when(F.col("ticket") < F.col("threshold"), 1).otherwise(0)
     repeats = F.when(F.col("size") > 0, F.least(F.col("whole") + extra, F.lit(MOST_REPEATS))).otherwise(0)
-    return rows.join(plan, rows.source.eqNullSafe(plan._source)).select("row", "size", "source_size", "target", repeats.cast("int").alias("repeats"))
+    if with_text:
+        rows = measured(docs.columns)
+    return rows.join(_small(plan), rows.source.eqNullSafe(plan._source)).select("row", "size", "source_size", "target", repeats.cast("int").alias("repeats"))

@@ -20,4 +20,5 @@ def test_stages_take_odd_rows_and_keep_the_columns(spark, tmp_path):
         assert stage(spark, docs.limit(0), tables).count() == 0
     result = corpus_pipeline.run(spark, tables).collect()
     ids = [r.doc_id for r in result]
+    assert all(r.text and r.repeats > 0 for r in result)
     assert 50 < len(ids) == len(set(ids)) and 7001 not in ids and not {1000, 1001, 1002} & set(ids)
