@@ -53,7 +53,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Choose how often each document enters the final mix; those that do not enter go."""
-    return mix_sources(docs).where("repeats > 0").select("row.*", "size", "target", "repeats")
+    return mix_sources(docs, with_text=True).where("repeats > 0").select("row.*", "size", "target", "repeats")
 
 
 STAGES = [
