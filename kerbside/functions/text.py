@@ -40,9 +40,3 @@ def file_name(path: str | Column) -> Column:
 def extract_of_file(path: str | Column) -> Column:
     """Extract name of a landed CSV: the file name without its final ``_NNN.csv``."""
     return F.regexp_extract(file_name(path), r"^(.*)_[0-9]+\.csv$", 1)
-
-
-def member_stem(member: str | Column, marker: str = "capteurs_") -> Column:
-    """Text after the last ``marker`` of an archive member name, without ``.txt``."""
-    after = F.substring_index(_c(member), marker, -1)
-    return F.regexp_replace(after, r"\.txt$", "")

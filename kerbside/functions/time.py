@@ -41,14 +41,15 @@ def extract_published(extract: str | Column) -> Column:
     """When an extract was taken, read from its name.
 
     ``snapshot_YYYY-MM-DD`` is taken on that day; ``monthly_YYYY-MM`` after
-    its month ends, on the first day of the next month.  Other names give
-    NULL.  Ordering extracts by this date puts a snapshot before the monthly
+    its month ends, on the first day of the next month; a yearly archive
+    ``YYYY`` on the first day of the next year.  Other names give NULL.  Ordering extracts by this date puts a snapshot before the monthly
     extract of the same month.
     """
     e = _c(extract)
     snap = F.try_to_date(F.regexp_extract(e, r"^snapshot_(\d{4}-\d{2}-\d{2})$", 1), "yyyy-MM-dd")
     month = F.try_to_date(F.regexp_extract(e, r"^monthly_(\d{4}-\d{2})$", 1), "yyyy-MM")
-    return F.coalesce(snap, F.add_months(month, 1))
+    year = F.try_to_date(F.regexp_extract(e, r"^(\d{4})$", 1), "yyyy")
+    return F.coalesce(snap, F.add_months(month, 1), F.add_months(year, 12))
 
 
 def extract_rank(extract: str | Column, order: Sequence[str] | None = None) -> Column:

@@ -22,9 +22,14 @@ from kerbside.operators.current import (
     current_camera_counts,
     current_counter_readings,
 )
+from kerbside.operators.selection import bounded
 from kerbside.operators.series import merge_directions
 from kerbside.plans import models as M
 from kerbside.plans.jobs import Feeds
+from kerbside.session import shared_dir
+
+#: What is summed per place and hour.
+PLACE_SUMS = ("car_flow", "bicycles", "camera_users", "camera_bicycles")
 
 # ---------------------------------------------------------------- catalogues
 
@@ -87,6 +92,34 @@ def co_located_sensor_groups(spark: SparkSession, root: str, radius_m: float = 5
     return placed.join(groups, "component").select("feed", "sensor", "position", "group_id", "size")
 
 
+def place_mobility_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Road flow, bicycles and camera counts side by side, per place and hour.
+
+    Places are the sites of :func:`co_located_sensor_groups` that hold sensors of
+    several feeds.  A current reading counts where its sensor stood at the time.
+    Each feed is summed on its own before they meet, so no sum is repeated.
+    """
+    f = Feeds.load(spark, root)
+    shared_dir(spark)
+    groups = co_located_sensor_groups(spark, root).select("feed", "sensor", "position", "group_id").checkpoint()
+    shared = groups.groupBy("group_id").agg(F.count_distinct("feed").alias("feeds")).where("feeds > 1")
+    places = groups.join(shared, "group_id", "left_semi")
+
+    def hourly(feed: str, readings: DataFrame, sensor: str, position: str, hour: str, **sums) -> DataFrame:
+        there = bounded(places.where(F.col("feed") == feed).select(F.col("sensor").alias(sensor), F.col("position").alias(position), "group_id"))
+        none = F.lit(None).cast("double")
+        return (readings.where(F.col(hour).isNotNull()).join(there, [sensor, position]).groupBy("group_id", F.col(hour).alias("hour"))
+                .agg(*[F.sum(sums.get(c, none)).alias(c) for c in PLACE_SUMS]))
+
+    arcs = bounded(places.where("feed = 'car'").select(F.col("sensor").alias("iu_ac")))
+    users = F.col("nb_usagers")
+    rows = (hourly("car", current_arc_readings(f.arc.join(arcs, "iu_ac", "left_semi")), "iu_ac", "geo_point_2d", "t_1h", car_flow=F.col("q"))
+            .unionByName(hourly("bike", current_counter_readings(f.counter), "nom_compteur", "coordinates", "date", bicycles=F.col("sum_counts")))
+            .unionByName(hourly("cam", current_camera_counts(f.camera), "label", "coordonnees_geo", "t",
+                                camera_users=users, camera_bicycles=F.when(F.col("mode") == "Vélos", users))))
+    return rows.groupBy("group_id", "hour").agg(*[F.sum(c).alias(c) for c in PLACE_SUMS])
+
+
 # ---------------------------------------------------------------- current readings
 
 def hourly_street_flow(spark: SparkSession, root: str) -> DataFrame:

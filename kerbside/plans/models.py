@@ -225,6 +225,7 @@ def paired_bike_car(counter_readings: DataFrame, arc_readings: DataFrame,
     Counts are summed per (site, arc, hour) over the channels paired with
     that arc, then joined to that arc's readings on (arc, hour); the join
     key includes the hour, so a busy arc spreads over many partitions.
+    Readings of other arcs are dropped before they are shuffled.
     """
     pairs = bike_car_arc_pairs.select("nom_compteur", "iu_ac").distinct()
     bike = (counter_readings.select("nom_compteur", "date", "sum_counts")
@@ -232,7 +233,8 @@ def paired_bike_car(counter_readings: DataFrame, arc_readings: DataFrame,
             .groupBy(strip_last_word("nom_compteur").alias("site"), F.col("iu_ac").alias("_arc"),
                      F.col("date"))
             .agg(F.sum("sum_counts").alias("bike_users")))
-    car = arc_readings.select(F.col("iu_ac").alias("_car_arc"), "t_1h", "libelle", "q", "k", "etat_trafic")
+    car = select_readings(arc_readings, pairs, "iu_ac").select(
+        F.col("iu_ac").alias("_car_arc"), "t_1h", "libelle", "q", "k", "etat_trafic")
     joined = bike.join(car, (F.col("_arc") == F.col("_car_arc")) & (F.col("date") == F.col("t_1h")),
                        "inner")
     return joined.select(F.col("site").alias("nom_compteur"), F.col("_arc").alias("iu_ac"), "date",
@@ -262,7 +264,8 @@ def paired_camera_car(camera_counts: DataFrame, arc_readings: DataFrame,
     cam = (select_readings(camera_counts, pairs, "label")
            .groupBy("label", "t", "mode").agg(F.sum("nb_usagers").alias("users"))
            .join(pairs, "label", "inner"))
-    car = arc_readings.select(F.col("iu_ac").alias("_car_arc"), "t_1h", "libelle", "q", "k", "etat_trafic")
+    car = select_readings(arc_readings, pairs, "iu_ac").select(
+        F.col("iu_ac").alias("_car_arc"), "t_1h", "libelle", "q", "k", "etat_trafic")
     joined = cam.join(car, (F.col("iu_ac") == F.col("_car_arc")) & (F.col("t") == F.col("t_1h")),
                       "inner")
     return joined.select("label", "iu_ac", F.col("t").alias("date"),

@@ -145,3 +145,26 @@ def test_merges_preserve_totals(spark, request, folder):
     assert totals == pytest.approx(named)
     shares = A.counter_direction_balance(spark, root).groupBy("site", "day").agg(F.sum("share").alias("s"))
     assert shares.where(F.col("s").isNotNull() & (F.abs(F.col("s") - 1) > 1e-9)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_place_mobility_sums_each_feed_on_its_own(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    place, feeds = {}, {}
+    for r in A.co_located_sensor_groups(spark, root).collect():
+        place[r.feed, r.sensor, r.position] = r.group_id
+        feeds.setdefault(r.group_id, set()).add(r.feed)
+    want = {}
+    for feed, table, key, columns in (("car", "arc_readings", "iu_ac, t_1h", "iu_ac, geo_point_2d, t_1h, q, NULL"),
+                                      ("bike", "counter_readings", "id_compteur, date", "nom_compteur, coordinates, date, sum_counts, NULL"),
+                                      ("cam", "camera_counts", "id_trajectoire, mode, voie, t", "label, coordonnees_geo, t, nb_usagers, mode")):
+        age = "CASE extract WHEN 'snapshot_2024-02-15' THEN 0 WHEN 'monthly_2024-02' THEN 1 WHEN 'monthly_2024-03' THEN 2 END"
+        current = f"SELECT DISTINCT * FROM {table} QUALIFY {age} = max({age}) OVER (PARTITION BY {key})"
+        for sensor, position, hour, value, mode in duck(f"SELECT {columns} FROM ({current})", root):
+            group = place.get((feed, sensor, position))
+            if group is None or hour is None or len(feeds[group]) < 2:
+                continue
+            sums = want.setdefault((group, hour), [None] * 4)
+            for i in {"car": [0], "bike": [1], "cam": [2, 3] if mode == "Vélos" else [2]}[feed]:
+                sums[i] = sums[i] if value is None else (sums[i] or 0.0) + value
+    assert_same_rows(A.place_mobility_hourly(spark, root), [(*k, *v) for k, v in want.items()])
