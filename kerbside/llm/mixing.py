@@ -21,8 +21,10 @@ from kerbside.session import shared_dir
 LEVEL_BITS = (12, 12, 13, 13, 13)
 #: A document is taken this many times at most.
 MOST_REPEATS = 3
-#: Sources whose thresholds are sent to every task; more are joined by a shuffle.
-MOST_BROADCAST = 100_000
+#: Bytes of thresholds that are sent to every task, names of the sources included; more are joined by a shuffle.
+MOST_BROADCAST = 32 << 20
+#: What a source takes besides its name.
+SOURCE_BYTES = 128
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -54,9 +56,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most:
     return table.select("source", "source_size", F.least(F.col("weight") * rate, F.col("cap").cast("double")).alias("target"))
 
 
-def _small(table: DataFrame) -> DataFrame:
-    """Broadcast a stored table of one row per source, unless there are too many sources."""
-    return F.broadcast(table) if table.count() <= MOST_BROADCAST else table
+def _small(table: DataFrame, source_col: str = "source") -> DataFrame:
+    """Broadcast a stored table of one row per source, if its measured size allows."""
+    name = F.coalesce(F.octet_length(F.col(source_col).cast("string")), F.lit(0))
+    return F.broadcast(table) if (table.agg(F.sum(name + SOURCE_BYTES)).first()[0] or 0) <= MOST_BROADCAST else table
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -105,4 +108,4 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     repeats = F.when(F.col("size") > 0, F.least(F.col("whole") + extra, F.lit(MOST_REPEATS))).otherwise(0)
     if with_text:
         rows = measured(docs.columns)
-    return rows.join(_small(plan), rows.source.eqNullSafe(plan._source)).select("row", "size", "source_size", "target", repeats.cast("int").alias("repeats"))
+    return rows.join(_small(plan, "_source"), rows.source.eqNullSafe(plan._source)).select("row", "size", "source_size", "target", repeats.cast("int").alias("repeats"))

@@ -29,7 +29,9 @@ def test_targets(spark, sizes):
     assert {r.source: pytest.approx(r.target) for r in got} == targets(sizes)
 
 
-def test_words_taken_come_near_the_targets(spark):
+@pytest.mark.parametrize("most_broadcast", [32 << 20, 0])  # with 0, thresholds are joined by a shuffle
+def test_words_taken_come_near_the_targets(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr("kerbside.llm.mixing.MOST_BROADCAST", most_broadcast)
     rows = made_up_documents(seed=9, count=400)
     docs = spark.createDataFrame(rows, SCHEMA).withColumnRenamed("n_chars", "ticket")
     got = mix_sources(docs).collect()
