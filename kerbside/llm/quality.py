@@ -1,8 +1,10 @@
 """Score text quality by how well good and bad example text compress it.
 
 Two compression dictionaries are trained, one from texts labelled good and one
-from texts labelled bad.  A text is compressed with each; the difference of the
-two sizes, over the size of the text, says which examples it resembles.  A
+from texts labelled bad.  A text is compressed with each, in pieces that all
+start afresh from the dictionary, so that every part of a long text counts alike;
+the difference of the two sizes, over the size of the text, says which examples it
+resembles.  A
 logistic curve, fitted to labelled texts that no dictionary has seen, turns the
 difference into the probability that the text is good.
 """
@@ -26,6 +28,8 @@ DICTIONARY = 1 << 18
 #: Texts are cut into samples of this many bytes to train a dictionary.
 SAMPLE = 2000
 LEVEL = 3
+#: Bytes of text compressed at a time; further on, a text's own history would outweigh the dictionary.
+PIECE = 1 << 12
 #: Added to a text's size, so that a few bytes say little.
 PRIOR = 200
 
@@ -63,7 +67,11 @@ def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 def size_difference(texts: Iterator[bytes], good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> np.ndarray:
     """How much smaller each text gets with the good dictionary than with the bad one, by its size."""
-    return np.array([(len(bad.compress(t)) - len(good.compress(t))) / (len(t) + PRIOR) if t else 0.0 for t in texts])
+    def difference(text: bytes) -> int:
+        pieces = [text[i:i + PIECE] for i in range(0, len(text), PIECE)]
+        return sum(len(bad.compress(p)) - len(good.compress(p)) for p in pieces)
+
+    return np.array([difference(t) / (len(t) + PRIOR) for t in texts])
 
 
 def fit_curve(x: np.ndarray, good: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -84,8 +92,8 @@ def quality_scorer(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """Learn from the texts of ``docs`` by their ``labels`` (1 is good, 0 is bad) and return a function from a text column to a score.
 
     The score lies between 0 and 1; higher means label 1 is likelier.  Null and
-    empty texts get the score of a text that resembles neither side.  Texts are
-    compressed whole.  Without labels of both kinds every score is the share of
+    empty texts get the score of a text that resembles neither side.  All of a
+    text counts, however long it is.  Without labels of both kinds every score is the share of
     good labels (0.5 without any).
     """
     texts, totals = sample_labelled(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.llm.language import language_identifier
-from kerbside.llm.quality import quality_scorer
+from kerbside.llm.quality import compressor, quality_scorer, size_difference, train_dictionary
 from kerbside.llm.token_counts import token_counter
 from tests.llm.texts import SCHEMA, made_up_documents
 
@@ -49,6 +49,15 @@ def test_quality_follows_labels_on_texts_not_learned_from(spark):
     assert all(0 <= r.s <= 1 for r in odd)
 
 
+def test_all_of_a_long_text_counts_for_its_quality():
+    sides = [[t.encode() for t in babble("abcdefgh", seed, 1200)] for seed in (3, 4)]
+    good, bad = (compressor(train_dictionary(side[:600])) for side in sides)
+    for side, sign in zip(sides, (1, -1)):
+        part = size_difference([b"\n".join(side[600:608])], good, bad)[0]
+        whole = size_difference([b"\n".join(side[600:])], good, bad)[0]
+        assert sign * whole > 0.5 * sign * part > 0
+
+
 @pytest.mark.parametrize("labels, low, high", [([], 0.5, 0.5), ([1, 1, 1], 0.5, 1)])
 def test_quality_without_both_labels_is_constant(spark, labels, low, high):
     rows = spark.createDataFrame([(i, q, f"text {i}") for i, q in enumerate(labels)], "doc_id long, quality int, text string")
