@@ -4,8 +4,8 @@ An item leaks if some window of a document, as many words long as the item,
 has a weighted similarity of at least 0.8 with it: over shingles of five words,
 the sum of the smaller counts over the sum of the larger ones.
 
-Such a window shares shingles with the item, so windows are laid only around
-shared shingles.  Each gets a SimHash fingerprint.  Fingerprints are cut into
+Such a window holds many shingles of the item, in whatever order, so only windows
+that hold enough of them are looked at.  Each gets a SimHash fingerprint.  Fingerprints are cut into
 blocks, and the index of each block lists the items within a few bits of every
 block value, so that every item within the full radius is found in at least one
 block.  The candidates are then verified by their exact similarity.
@@ -49,16 +49,15 @@ class ItemIndex:
     """Shingles and fingerprints of a bounded number of items."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.ids, self.sizes, self.counts, hashes, owners, places, prints = [], [], [], [], [], [], []
+        self.ids, self.sizes, self.counts, hashes, owners, prints = [], [], [], [], [], []
         for item_id, text in items:
             data, offsets = text_bytes(pa.array([text]))
             words = find_words(data, offsets, lower=True)[2]
             if not len(words):
                 continue
             shingles = word_windows(words, min(SHINGLE, len(words)))
-            owners.append(np.full(len(shingles), len(self.ids)))
-            places.append(np.arange(len(shingles)))
-            hashes.append(shingles)
+            hashes.append(np.unique(shingles))
+            owners.append(np.full(len(hashes[-1]), len(self.ids)))
             prints.append(simhash_rows(shingles[None])[0])
             self.ids.append(item_id)
             self.sizes.append(len(words))
@@ -68,7 +67,7 @@ class ItemIndex:
         hashes = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
-        self.owners, self.places = (np.concatenate(x)[order] if len(hashes) else np.zeros(0, np.int64) for x in (owners, places))
+        self.owners = np.concatenate(owners)[order] if len(hashes) else np.zeros(0, np.int64)
         self.maybe = np.zeros(1 << 22, bool)  # by the top bits of a shingle's hash
         self.maybe[self.hashes >> np.uint64(42)] = True
         self.edges = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
@@ -88,40 +87,46 @@ class ItemIndex:
             found |= near[self._block(prints, a, b), items]
         return found & (np.bitwise_count(prints ^ self.prints[items]) <= RADIUS)
 
-    def windows(self, hashes: np.ndarray, room: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Item-sized windows around shared shingles of ``width`` words: first word and item."""
+    def windows(self, hashes: np.ndarray, edges: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Windows with enough shingles of ``width`` words that an item has too: first word, number of words and item."""
         shingles = word_windows(hashes, width)
         at = np.flatnonzero(self.maybe[shingles >> np.uint64(42)])
-        at = at[room[at] >= width]
+        at = at[at + width <= edges[np.searchsorted(edges, at, "right")]]
         low, high = (np.searchsorted(self.hashes, shingles[at], side) for side in ("left", "right"))
         counts = high - low
-        entry = np.repeat(low, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        items, starts = self.owners[entry], np.repeat(at, counts) - self.places[entry]
+        items = self.owners[np.repeat(low, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)]
+        at = np.repeat(at, counts)
         known = np.minimum(self.sizes[items], SHINGLE) == width
-        items, starts = items[known], starts[known]
-        # A ninth of the shingles may differ, and so far may the window lie beside the shared one.
-        slack = (self.sizes[items] - width + 1) // 9
-        wide = 2 * slack + 1
-        nth = np.arange(wide.sum()) - np.repeat(np.cumsum(wide) - wide, wide)
-        starts, items = np.repeat(starts - slack, wide) + nth, np.repeat(items, wide)
-        pairs = np.unique(starts * len(self.ids) + items)
-        starts, items = np.divmod(pairs, max(1, len(self.ids)))
-        inside = (starts >= 0) & (starts < len(hashes))
-        starts, items = starts[inside], items[inside]
-        fits = room[starts] >= self.sizes[items]
-        return starts[fits], items[fits]
-
-    def matches(self, data: np.ndarray, offsets: np.ndarray) -> list[dict[int, tuple[float, int]]]:
-        """Per text: by item, the best similarity and the first word of the window that has it."""
-        found: list[dict[int, tuple[float, int]]] = [{} for _ in offsets[1:]]
+        items, at = items[known], at[known]
+        order = np.lexsort((at, items))
+        items, at = items[order], at[order]
+        text = np.searchsorted(edges, at, "right")
+        begin, end = edges[text - 1], edges[text]
+        sizes = self.sizes[items]
+        here, there = sizes - width + 1, self.sizes[items] - width + 1
+        # shared / (here + there - shared) reaches 4/5 when shared is 4/9 of both.
+        needed = -(-4 * (here + there) // 9)
+        last = np.arange(len(at)) + needed - 1
+        whole = last < len(at)
+        last = np.where(whole, last, 0)
+        whole &= (items[last] == items) & (text[last] == text)
+        # Windows that begin at or before a shared shingle and reach the last one needed; those before an earlier one are its own.
+        first, final = np.maximum(at[last] - here + 1, begin), np.minimum(at, end - sizes)
+        first[1:] = np.where(items[1:] == items[:-1], np.maximum(first[1:], at[:-1] + 1), first[1:])
+        counts = np.where(whole, np.maximum(final - first + 1, 0), 0)
+        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        return np.repeat(first, counts) + nth, np.repeat(sizes, counts), np.repeat(items, counts)
+
+    def matches(self, data: np.ndarray, offsets: np.ndarray) -> list[dict[int, tuple[float, int, int]]]:
+        """Per text: by item, the best similarity and the first word and the end of the window that has it."""
+        found: list[dict[int, tuple[float, int, int]]] = [{} for _ in offsets[1:]]
         first, _, hashes = find_words(data, offsets, lower=True)
         edges = np.searchsorted(first, offsets)
-        room = np.repeat(edges[1:], np.diff(edges)) - np.arange(len(hashes))
         for width in np.unique(np.minimum(self.sizes, SHINGLE)).tolist():
             shingles = word_windows(hashes, width)
-            starts, items = self.windows(hashes, room, width)
-            for size in np.unique(self.sizes[items]).tolist():
-                same = np.flatnonzero(self.sizes[items] == size)
+            starts, sizes, items = self.windows(hashes, edges, width)
+            for size in np.unique(sizes).tolist():
+                same = np.flatnonzero(sizes == size)
                 for k in range(0, len(same), PIECE):
                     at, item = starts[same[k:k + PIECE]], items[same[k:k + PIECE]]
                     rows = shingles[at[:, None] + np.arange(size - width + 1)]
@@ -131,8 +136,8 @@ class ItemIndex:
                         here, there = Counter(values), self.counts[i]
                         shared = (here & there).total()
                         similarity = shared / (here.total() + there.total() - shared)
-                        if similarity >= SIMILARITY and similarity > found[row].get(i, (0.0, 0))[0]:
-                            found[row][i] = similarity, begin - int(edges[row])
+                        if similarity >= SIMILARITY and similarity > found[row].get(i, (0.0,))[0]:
+                            found[row][i] = similarity, begin - int(edges[row]), begin - int(edges[row]) + size
         return found
 
 
@@ -153,8 +158,8 @@ def leak_finder(items: DataFrame, id_col: str = "item_id", text_col: str = "text
             known = index.value
             for batch in batches:
                 found = known.matches(*text_bytes(batch)) if known.ids else [{}] * len(batch)
-                yield pa.array([[{"item_id": known.ids[i], "similarity": s, "start": a, "end": a + int(known.sizes[i])}
-                                 for i, (s, a) in sorted(row.items())] for row in found],
+                yield pa.array([[{"item_id": known.ids[i], "similarity": s, "start": a, "end": b}
+                                 for i, (s, a, b) in sorted(row.items())] for row in found],
                                pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "start": pa.int64(), "end": pa.int64()})))
         return F.arrow_udf(search, MATCHES)
 

@@ -7,11 +7,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
 from kerbside.llm.fingerprints import group_near_copies, shard_links, shard_masks
-from kerbside.llm.leaks import leak_finder
+from kerbside.llm.arrays import text_bytes
+from kerbside.llm.leaks import ItemIndex, leak_finder
 from kerbside.llm.vectors import link_vectors, table_plan
 from tests.llm.texts import SCHEMA, made_up_documents
 
@@ -117,3 +119,10 @@ def test_leaks_equal_a_comparison_with_every_window(spark):
     assert len(want) > 50 and found == want, sorted(found.items() ^ want.items())
     none = leak_finder(spark.createDataFrame([], "item_id long, text string"))
     assert spark.createDataFrame([("a b",)], "text string").select(F.size(none(F.col("text")))).first()[0] == 0
+
+
+def test_leaks_with_moved_parts_are_found():
+    items = [[f"w{i}-{k}" for k in range(60)] for i in range(50)]
+    swapped = [" ".join(["before"] * 7 + item[30:] + item[:30] + ["after"] * 90) for item in items]
+    found = ItemIndex([(i, " ".join(item)) for i, item in enumerate(items)]).matches(*text_bytes(pa.array(swapped)))
+    assert found == [{i: (52 / 60, 7, 67)} for i in range(50)]
