@@ -2,7 +2,8 @@
 
 An item leaks if some window of a document, as many words long as the item,
 has a weighted similarity of at least 0.8 with it: over shingles of five words,
-the sum of the smaller counts over the sum of the larger ones.
+the sum of the smaller counts over the sum of the larger ones.  A document that is
+shorter than the item is a window as a whole.
 
 Such a window holds many shingles of the item, in whatever order, so only windows
 that hold enough of them are looked at.  Each gets a SimHash fingerprint.  Fingerprints are cut into
@@ -102,7 +103,7 @@ class ItemIndex:
         items, at = items[order], at[order]
         text = np.searchsorted(edges, at, "right")
         begin, end = edges[text - 1], edges[text]
-        sizes = self.sizes[items]
+        sizes = np.minimum(self.sizes[items], end - begin)
         here, there = sizes - width + 1, self.sizes[items] - width + 1
         # shared / (here + there - shared) reaches 4/5 when shared is 4/9 of both.
         needed = -(-4 * (here + there) // 9)

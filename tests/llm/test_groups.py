@@ -110,7 +110,7 @@ def test_leaks_equal_a_comparison_with_every_window(spark):
         width = min(5, len(item))
         count = lambda w: Counter(tuple(w[i:i + width]) for i in range(len(w) - width + 1))
         wanted = count(item)
-        scores = [(here & wanted).total() / (here | wanted).total() for s in range(len(text) - len(item) + 1) if (here := count(text[s:s + len(item)]))] if item else []
+        scores = [(here & wanted).total() / (here | wanted).total() for s in range(max(0, len(text) - len(item)) + 1) if (here := count(text[s:s + len(item)]))] if item else []
         return max(scores, default=0)
     want = {(d, i): s for d, text in docs[:-1] for i, item in items if (s := best(text, item)) >= 0.8}
     find = leak_finder(spark.createDataFrame(items, "item_id long, text string"))
@@ -126,3 +126,10 @@ def test_leaks_with_moved_parts_are_found():
     swapped = [" ".join(["before"] * 7 + item[30:] + item[:30] + ["after"] * 90) for item in items]
     found = ItemIndex([(i, " ".join(item)) for i, item in enumerate(items)]).matches(*text_bytes(pa.array(swapped)))
     assert found == [{i: (52 / 60, 7, 67)} for i in range(50)]
+
+
+def test_documents_shorter_than_the_item_are_compared_whole():
+    item = [f"w{k}" for k in range(60)]
+    texts = [item[:-1], item[3:], item[:49], item[:48], item[:4], []]
+    found = ItemIndex([(5, " ".join(item))]).matches(*text_bytes(pa.array([" ".join(t) for t in texts])))
+    assert found == [{0: (55 / 56, 0, 59)}, {0: (53 / 56, 0, 57)}, {0: (45 / 56, 0, 49)}, {}, {}, {}]
