@@ -18,13 +18,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import text_bytes
 
 #: Mean bytes of labelled text that the tree of a language is built from.
 SAMPLE_BYTES = 1 << 20
+#: Texts of each language that are always in the sample, and pieces that are taken from a long one.
+LEAST_TEXTS = 8
+SPREAD = 16
 #: Longest context in bytes, fewest times it must occur, and bytes of the table of code lengths.
 LONGEST = 4
 FEWEST = 16
@@ -37,12 +40,25 @@ RESULT = "lang string, score double, bits_per_byte double"
 
 
 def sample_texts(labelled: DataFrame, text_col: str, label_col: str, size: int) -> dict[str, list[bytes]]:
-    """About ``size`` bytes of whole texts of each label, chosen and ordered by their hash."""
+    """About ``size`` bytes of texts of each label, chosen and ordered by their hash.
+
+    The few texts with the least hash are always among them, so that no label
+    goes without.  Where a label has more than ``size`` bytes, pieces from all
+    over a long text stand for it.
+    """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).where("text != '' and label is not null")
     share = rows.groupBy("label").agg((F.lit(float(size)) / F.sum(F.octet_length("text"))).alias("share"))
-    chosen = rows.join(F.broadcast(share), "label").where((F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20)) + 0.5) / (1 << 20) < F.col("share"))
+    hashes = rows.select("label", F.xxhash64("text").alias("hash")).distinct()
+    nth = F.row_number().over(Window.partitionBy("label").orderBy("hash"))
+    least = hashes.withColumn("nth", nth).where(F.col("nth") <= LEAST_TEXTS).groupBy("label").agg(F.max("hash").alias("least"), F.max("nth").alias("texts"))
+    drawn = (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20)) + 0.5) / (1 << 20) < F.col("share")
+    chosen = rows.join(F.broadcast(share.join(least, "label")), "label").where(drawn | (F.xxhash64("text") <= F.col("least")))
+    part = size / F.col("texts") / F.octet_length("text")  # of a long text
+    step = F.char_length("text") / SPREAD
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(SPREAD - 1)), lambda i: F.substring("text", (i * step).cast("int") + 1, F.ceil(step * part).cast("int")))
+    text = F.when((F.col("share") < 1) & (part < 1), F.concat_ws("\n", pieces)).otherwise(F.col("text"))
     texts: dict[str, list[bytes]] = {}
-    for label, _, text in sorted(chosen.select("label", F.xxhash64("text"), "text").distinct().collect()):
+    for label, _, text in sorted(chosen.select("label", F.xxhash64("text"), text.alias("text")).distinct().collect()):
         texts.setdefault(label, []).append(text.encode())
     return texts
 

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.llm.language import language_identifier
+from kerbside.llm.language import language_identifier, sample_texts
 from kerbside.llm.quality import compressor, quality_scorer, size_difference, train_dictionary
 from kerbside.llm.token_counts import token_counter
 from tests.llm.texts import SCHEMA, made_up_documents
@@ -32,6 +32,19 @@ def test_languages_are_told_apart_on_texts_not_learned_from(spark):
     assert odd[3].f.bits_per_byte > 8  # letters that neither language has
 
 
+def test_a_language_of_few_long_texts_is_learned(spark):
+    known = [("x", t) for t in babble("abcdefg", 1, 300)] + [("y", t) for t in babble("abcdefg", 2, 20, words=5000)] + [("z", babble("abcdefg", 3, 1, words=5000)[0])]
+    rows = spark.createDataFrame(known, "lang string, text string")
+    size = 8000
+    sample = sample_texts(rows, "text", "lang", size)
+    assert sorted(sample) == ["x", "y", "z"] and len(sample["y"]) >= 8
+    assert all(0.5 * size < sum(map(len, texts)) < 2 * size for texts in sample.values())
+    assert sample["z"][0][-100:].decode().split()[1] in known[-1][1][-len(known[-1][1]) // 16:]
+    held_out = spark.createDataFrame([(t,) for t in babble("abcdefg", 2, 40)[20:]], "text string")
+    found = held_out.select(language_identifier(rows, sample_bytes=size)(F.col("text"))["lang"].alias("lang")).collect()
+    assert sum(r.lang == "y" for r in found) >= 19
+
+
 def test_without_labelled_text_every_language_is_unknown(spark):
     docs = spark.createDataFrame([("some text", None)], "text string, lang string")
     assert docs.select(language_identifier(docs)(F.col("text"))["lang"]).first()[0] == "und"
