@@ -14,6 +14,7 @@ from kerbside.llm.language import language_identifier
 from kerbside.llm.leaks import leak_finder
 from kerbside.llm.mixing import mix_sources
 from kerbside.llm.quality import quality_scorer
+from kerbside.llm.repeated_lines import remove_repeated_lines
 from kerbside.llm.repeated_strings import remove_repeated_strings
 from kerbside.llm.repeated_words import remove_repeated_words
 from kerbside.llm.token_counts import token_counter
@@ -93,6 +94,12 @@ def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
         "row.doc_id", "n_bytes", removed("spans").alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop lines of ten and more characters that an earlier document holds."""
+    return remove_repeated_lines(read_table(spark, tables_dir, "documents")).select(
+        "row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose fingerprints differ in at most three bits."""
     return group_near_copies(read_table(spark, tables_dir, "documents")).select(
