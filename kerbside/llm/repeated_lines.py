@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.session import fresh_path
+
 #: White space around a line that does not count: space, tab, line feed, vertical tab, form feed, carriage return.
 OUTER = " \t\n\x0b\f\r"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -35,8 +37,9 @@ def lines_of(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def line_key(line: Column) -> Column:
-    return F.translate(F.btrim(line, F.lit(OUTER)), CAPITALS, SMALL)
+def lower_ascii(text: Column) -> Column:
+    """Lower the letters A to Z alone; the faster general function does for text without other letters."""
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, CAPITALS, SMALL))
 
 
 def unpack(keep: Column) -> Column:
@@ -77,8 +80,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.col(f"`{text_col}`").cast("string")
     lines = (docs.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("text_hash"),
                          F.posexplode(lines_of(text)).alias("position", "line"))
-             .select("id", "text_hash", "position", line_key(F.col("line")).alias("key")).where(F.length("key") >= least)
+             .select("id", "text_hash", "position", F.btrim("line", F.lit(OUTER)).alias("line")).where(F.length("line") >= least)
+             .select("id", "text_hash", "position", lower_ascii(F.col("line")).alias("key"))
              .select("id", "text_hash", "position", F.xxhash64("key").alias("high"), F.xxhash64(F.lit(1), "key").alias("low")))
+    # Several steps read the hashes; texts are split once.
+    path = fresh_path(docs.sparkSession, "line-hashes")
+    lines.write.parquet(path)
+    lines = docs.sparkSession.read.parquet(path)
     gone = _first_documents(lines, frequent).where("id > first")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("position") % WORD)
     words = gone.groupBy("id", "text_hash", F.floor(F.col("position") / WORD).cast("int").alias("word")).agg(F.bitwise_not(F.bit_or(bit)).alias("bits"))
