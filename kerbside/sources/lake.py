@@ -7,8 +7,8 @@
 - :func:`expose_view` names a result without storing it.
 - :func:`load_day_partitioned` rebuilds a feed table partitioned by the
   UTC day of its reading time.
-- :func:`write_lake` publishes a dataset under a partition column with
-  dynamic partition overwrite, so a rerun replaces only its own periods.
+- :func:`write_lake` publishes a dataset under a partition column; a rerun
+  replaces the periods it is told to, also those left without rows.
 - :func:`readings_since` is the monthly extract: everything at or after a
   month's start, with the matching ``day`` predicate so partition pruning
   reads only the needed day folders.
@@ -16,23 +16,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.time import month_start, utc_day
-
-
-def file_system(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = file_system(spark, path)
-    return bool(fs.exists(hpath))
+from kerbside.sources.versions import is_published, path_exists, publish, read_published
 
 
 def table_location(spark: SparkSession, root: str, name: str) -> str:
@@ -42,8 +32,9 @@ def table_location(spark: SparkSession, root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of the lake by name."""
-    return spark.read.parquet(table_location(spark, root, name))
+    """Read one table of the lake by name, stored by :func:`store_table` or plain Parquet."""
+    path = table_location(spark, root, name)
+    return read_published(spark, path) if is_published(spark, path) else spark.read.parquet(path)
 
 
 def sort_columns(sort_by: Sequence[str | tuple[str, bool] | Column]) -> list[Column]:
@@ -62,9 +53,11 @@ def sort_columns(sort_by: Sequence[str | tuple[str, bool] | Column]) -> list[Col
 
 def store_table(df: DataFrame, path: str,
                 sort_by: Sequence[str | tuple[str, bool] | Column] | None = None,
-                partition_by: Sequence[str] | None = None) -> DataFrame:
+                partition_by: Sequence[str] | None = None, source: str | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return it read back.
 
+    Until the new rows are complete, and after a failure, readers find the old
+    ones (see :mod:`kerbside.sources.versions`).
     ``sort_by`` writes the rows range-partitioned and sorted, so the files
     taken in name order hold the table in that order; the returned rows are
     not sorted again.  ``partition_by``
@@ -83,12 +76,7 @@ def store_table(df: DataFrame, path: str,
         # Gather each partition value in few tasks; AQE splits a value that
         # holds an outsized share of the rows and merges small ones.
         out = out.hint("rebalance", *partition_by)
-    # A full replace drops every old partition, whatever the session default.
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return publish(out, path, partition_by or (), source=source)
 
 
 def expose_view(df: DataFrame, name: str) -> DataFrame:
@@ -102,26 +90,25 @@ def with_day(df: DataFrame, ts_col: str, day_col: str = "day") -> DataFrame:
     return df.withColumn(day_col, utc_day(ts_col))
 
 
-def load_day_partitioned(df: DataFrame, ts_col: str, path: str, day_col: str = "day") -> DataFrame:
+def load_day_partitioned(df: DataFrame, ts_col: str, path: str, day_col: str = "day",
+                         source: str | None = None) -> DataFrame:
     """Fully replace a table with ``df`` plus its UTC day, partitioned by day.
 
     Rows are not dropped or merged.  The shuffle on ``day`` gathers each
     day's rows so each day folder gets few files; AQE splits a day that is
-    unusually large.
+    unusually large.  ``source`` notes what the table was built from.
     """
-    return store_table(with_day(df, ts_col, day_col), path, partition_by=[day_col])
+    return store_table(with_day(df, ts_col, day_col), path, partition_by=[day_col], source=source)
 
 
-def write_lake(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Publish ``df`` under ``path`` partitioned by ``partition_by``.
+def write_lake(df: DataFrame, path: str, partition_by: Sequence[str], periods: Iterable) -> DataFrame:
+    """Publish ``df`` under ``path`` partitioned by ``partition_by`` and return the dataset.
 
-    Only the partitions present in ``df`` are replaced (dynamic partition
-    overwrite), so rerunning one period leaves the other periods alone.
+    ``periods`` are the values of the first partition column that are replaced,
+    whether ``df`` has rows for them or not; other periods stay as they are.
     The rebalance hint lets AQE spread a large period over several tasks.
     """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    return publish(df.hint("rebalance", *partition_by), path, partition_by, replaces=periods)
 
 
 def readings_since(df: DataFrame, ts_col: str, month: str, day_col: str = "day") -> DataFrame:
