@@ -110,20 +110,26 @@ def cheapest_edits(codes: str) -> tuple[int, str]:
     return limit, audit
 
 
-def inspect_turns(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
+#: Order of a conversation's turns; a null turn comes first.
+ORDER = ("turn", "role", "text")
+
+
+def named_turns(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
+    """The columns that a repair reads: ``id``, ``turn``, ``role`` and ``text``.  A null role or text counts as an empty one."""
+    return turns.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{turn_col}`").cast("long").alias("turn"),
+                        F.coalesce(F.col(f"`{role_col}`"), F.lit("")).alias("role"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
+
+
+def inspect_turns(turns: DataFrame) -> DataFrame:
     """Number the turns of each conversation and name the first fault of each.
 
     Turns are ordered by ``turn`` (null first), then role and text.  Adds
-    ``position`` (from 1) and ``fault``: ``blank``, ``duplicate`` (role and text
-    of an earlier turn), ``truncated`` (no end mark) or null.  A null role or
-    text counts as an empty one.  Returned columns: ``id``, ``turn``, ``role``,
-    ``text``, ``position``, ``fault``, ``before`` and ``turn_before`` (role and
-    turn of the turn before).
+    ``position`` (from 1), ``fault`` (``blank``, ``duplicate`` for the role and
+    text of an earlier turn, ``truncated`` for one without an end mark, or null),
+    ``before`` and ``turn_before`` (role and number of the turn before).
     """
-    rows = turns.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{turn_col}`").cast("long").alias("turn"),
-                        F.coalesce(F.col(f"`{role_col}`"), F.lit("")).alias("role"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    order = Window.partitionBy("id").orderBy(F.col("turn").asc_nulls_first(), "role", "text")
-    rows = rows.select("*", F.row_number().over(order).alias("position"), F.lag("role").over(order).alias("before"), F.lag("turn").over(order).alias("turn_before"))
+    order = Window.partitionBy("id").orderBy(*ORDER)
+    rows = turns.select("*", F.row_number().over(order).alias("position"), F.lag("role").over(order).alias("before"), F.lag("turn").over(order).alias("turn_before"))
     copies = F.row_number().over(Window.partitionBy("id", "role", "text").orderBy("position"))
     content = F.btrim("text", F.lit(SPACES))
     return rows.withColumn("fault", F.when(content == "", "blank").when(copies > 1, "duplicate").when(~F.substring(content, -1, 1).isin(*".!?"), "truncated"))
@@ -156,7 +162,7 @@ def plan_repairs(inspected: DataFrame) -> DataFrame:
 
 
 def _edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Apply each conversation's edits, which come before its turns at position 0."""
+    """Apply each conversation's edits, which come before its turns."""
     key, letters, state, place, schema, rows = None, iter(""), START, 0, None, []
 
     def put(edit: str, role: str, text: str) -> None:
@@ -181,8 +187,8 @@ def _edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         schema = schema or pa.schema([("id", batch.schema.field("id").type), ("place", pa.int64()), ("edit", pa.string()), ("role", pa.string()), ("text", pa.string())])
-        for new, position, role, text in zip(*[batch.column(c).to_pylist() for c in ("id", "position", "role", "text")]):
-            if position == 0:
+        for new, opens, role, text in zip(*[batch.column(c).to_pylist() for c in ("id", "edits", "role", "text")]):
+            if opens:
                 inserted()  # those at the end of the conversation before
                 key, letters, state, place = new, iter(text), START, 0
                 continue
@@ -197,16 +203,16 @@ def _edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
-def apply_repairs(inspected: DataFrame, plans: DataFrame) -> DataFrame:
+def apply_repairs(turns: DataFrame, plans: DataFrame) -> DataFrame:
     """The turns of all repaired conversations: ``id``, ``place`` (from 1), ``edit``, ``role``, ``text``.
 
     The turns of a conversation lie together and in order.  One that is repaired
     to nothing has no rows.
     """
-    first = plans.select("id", F.lit(0).alias("position"), F.lit("").alias("role"), F.col("audit").alias("text"))
-    rows = first.unionByName(inspected.select("id", "position", "role", "text"))
-    schema = T.StructType([inspected.schema["id"], *T._parse_datatype_string("place long, edit string, role string, text string").fields])
-    return rows.repartition("id").sortWithinPartitions("id", "position").mapInArrow(_edited, schema)
+    first = plans.select("id", F.lit(None).cast("long").alias("turn"), F.lit("").alias("role"), F.col("audit").alias("text"), F.lit(True).alias("edits"))
+    rows = first.unionByName(turns.withColumn("edits", F.lit(False)))
+    schema = T.StructType([turns.schema["id"], *T._parse_datatype_string("place long, edit string, role string, text string").fields])
+    return rows.repartition("id").sortWithinPartitions("id", F.desc("edits"), *ORDER).mapInArrow(_edited, schema)
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,6 +243,6 @@ def digest_conversations(repaired: DataFrame) -> DataFrame:
 def repair_conversations(turns: DataFrame, **columns: str) -> tuple[DataFrame, DataFrame]:
     """The repaired turns of all conversations and the plans they follow."""
     shared_dir(turns.sparkSession)
-    inspected = inspect_turns(turns, **columns)
-    plans = plan_repairs(inspected).checkpoint()  # used twice, and small
-    return apply_repairs(inspected, plans), plans
+    rows = named_turns(turns, **columns)
+    plans = plan_repairs(inspect_turns(rows)).checkpoint()  # used twice, and small
+    return apply_repairs(rows, plans), plans
