@@ -72,13 +72,13 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[:count], out[width - span:width - span + count]) if span < width else out[:count]
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, separators: bytes = SEPARATORS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and 64-bit hash of every word, in order; no word crosses two rows.
 
     ``lower`` hashes ASCII capitals as small letters.
     """
     separator = np.zeros(256, bool)
-    separator[list(SEPARATORS)] = True
+    separator[list(separators)] = True
     values = byte_values()
     if lower:
         values[65:91] = values[97:123]

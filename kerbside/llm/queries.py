@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.llm.collocations import find_collocations, top_collocations
 from kerbside.llm.fingerprints import group_near_copies
 from kerbside.llm.language import language_identifier
 from kerbside.llm.leaks import leak_finder
@@ -24,6 +25,8 @@ from kerbside.session import configure, fresh_path
 
 #: Texts with more tokens than this are over the limit.
 TOKEN_LIMIT = 512
+#: Phrases reported for each language.
+TOP_PHRASES = 2000
 #: Least score of a text predicted to be good.
 GOOD = 0.3
 
@@ -126,3 +129,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.first("payload_bytes").alias("payload_bytes")).withColumnRenamed("page_id", "refers_to")
     revisits = revisits.select("page_id", "record_type", "refers_to").join(originals, "refers_to")
     return full.unionByName(revisits)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the phrases of each language whose words belong together most."""
+    return top_collocations(find_collocations(read_table(spark, tables_dir, "documents")), TOP_PHRASES)
