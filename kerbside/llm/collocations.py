@@ -7,6 +7,11 @@ top bits of the result are the quotient, and the rest is kept in full, so a
 filter counts exactly.  Each share of the texts makes its own sorted filters, one
 for each range of quotients, and the filters of a range are merged in one group.
 A phrase costs one entry for each share, however often it occurs.
+
+A phrase is no more frequent than its parts.  So words are counted first, then
+pairs of frequent words, then triples of frequent pairs.  A bitmap of the frequent
+parts, at most 64 MB at any size of the corpus, goes to all tasks; it never lacks
+one, and the more it holds, the more needless phrases are counted.
 """
 
 from __future__ import annotations
@@ -31,7 +36,9 @@ BLANKS, BREAKS = b" \t", b".,;:!?\n\v\f\r"
 #: Language of texts without one.
 NO_LANG = "und"
 #: Bytes of text counted together, and those behind one range of quotients.
-SHARE, RANGE = 16 << 20, 8 << 20
+SHARE, RANGE = 8 << 20, 8 << 20
+#: Bits of the bitmap for each frequent part, the most it has (as a power of two), and where a part's hash gives its bits.
+BITS_EACH, MOST_BITS, SLICES = 16, 29, (0, 17, 35)
 #: Counts from this on are stored apart, in full.
 LARGE = 255
 
@@ -126,29 +133,49 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from pa.table({"lang": langs, "id": found.view(np.int64), "word": pa.array(words, pa.binary()).cast(pa.string()), "count": counts}).to_batches()
 
 
-def _phrase_filters(known: int):
-    """Count the phrases of each share and cut their filters into ranges of the first ``known`` bits."""
+class Parts:
+    """Bitmap of frequent words or pairs by their permuted first id; it may also accept others."""
+
+    def __init__(self, found: DataFrame):
+        bits = min(max((found.count() * BITS_EACH).bit_length(), 16), MOST_BITS)
+        places = F.explode(F.array(*[F.call_function("shiftrightunsigned", F.col("hash"), F.lit(s)).bitwiseAND(F.lit((1 << bits) - 1)) + 1 for s in SLICES]))
+        pieces = found.select(places.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("piece")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+        self.mask, self.bytes = np.uint64((1 << bits) - 1), np.zeros((1 << bits) // 8, np.uint8)
+        for piece, data in pieces.collect():  # 4 KB each
+            self.bytes[(piece - 1) * len(data):piece * len(data)] = np.frombuffer(data, np.uint8)
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        out = np.ones(len(hashes), bool)
+        for s in SLICES:
+            place = (hashes >> np.uint64(s)) & self.mask
+            out &= (self.bytes[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        return out
+
+
+def _phrase_filters(width: int, known: int, parts: Parts):
+    """Count the phrases of each share and cut their filter into ranges of the first ``known`` bits."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _shares(batches):
             _, _, ids, goes_on = _words(table)
-            words, place = np.unique(ids, return_inverse=True)
+            key = lambda at, words: _permute(np.stack([ids[at + k] for k in range(words)], axis=1))
             at = np.flatnonzero(goes_on)
-            last, group = place, place  # group: the phrase that starts at each word, as a number within the share
-            for width in (2, 3):
-                if width == 3:
-                    at = at[goes_on[at + 1]]
-                pairs = group[at] * len(words) + last[at + width - 1]
-                _, first, inverse, counts = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
-                group = np.zeros(len(ids), np.int64)
-                group[at] = inverse
-                keys = _permute(np.stack([ids[at[first] + k] for k in range(width)], axis=1))
-                order = np.argsort(keys[:, 0])
-                keys, counts = keys[order], counts[order]
-                parts = (keys[:, 0] >> np.uint64(64 - known)).astype(np.int64) if known else np.zeros(len(keys), np.int64)
-                opens = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])) if len(parts) else np.zeros(0, np.int64)
-                spans = list(zip(opens.tolist(), np.append(opens[1:], len(parts)).tolist()))
-                yield pa.RecordBatch.from_arrays([pa.array(parts[opens], pa.int64()), pa.array([width] * len(spans), pa.int32()),
-                                                  pa.array([pack_filter(keys[a:b], counts[a:b], known) for a, b in spans], pa.binary())], ["part", "width", "filter"])
+            for k in range(1, width - 1):
+                at = at[goes_on[at + k]]
+            for shift in (0, 1):  # both parts that are one word shorter must be frequent
+                at = at[parts.may_hold(key(at + shift, width - 1)[:, 0])]
+            words, place = np.unique(ids, return_inverse=True)
+            codes = place[at]
+            for k in range(1, width):
+                codes = np.unique(codes * len(words) + place[at + k], return_inverse=True)[1]
+            _, first, counts = np.unique(codes, return_index=True, return_counts=True)
+            keys = key(at[first], width)
+            order = np.argsort(keys[:, 0])
+            keys, counts = keys[order], counts[order]
+            ranges = (keys[:, 0] >> np.uint64(64 - known)).astype(np.int64) if known else np.zeros(len(keys), np.int64)
+            opens = np.flatnonzero(np.append(True, ranges[1:] != ranges[:-1])) if len(ranges) else np.zeros(0, np.int64)
+            packed = [pack_filter(keys[a:b], counts[a:b], known) for a, b in zip(opens.tolist(), np.append(opens[1:], len(keys)).tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(ranges[opens], pa.int64()), pa.array(packed, pa.binary())], ["part", "filter"])
     return work
 
 
@@ -164,8 +191,7 @@ def _merge(known: int, least: int):
         totals = np.add.reduceat(counts, opens)
         often = totals >= least
         ids = _permute(keys[opens[often]]).view(np.int64)
-        third = ids[:, 2] if ids.shape[1] == 3 else [None] * len(ids)
-        return pa.table({"w1": ids[:, 0], "w2": ids[:, 1], "w3": pa.array(third, pa.int64()), "a": totals[often]})
+        return pa.table({**{f"w{k + 1}": ids[:, k] for k in range(ids.shape[1])}, "a": totals[often], "hash": keys[opens[often], 0].view(np.int64)})
     return work
 
 
@@ -177,12 +203,16 @@ def count_words(texts: DataFrame) -> DataFrame:
     return counted.select("lang", "id", word.alias("word"), "count")
 
 
-def count_phrases(texts: DataFrame, least: int) -> DataFrame:
-    """Phrases of two and three words found ``least`` times or more: word ids ``w1``, ``w2``, ``w3`` (null for two) and ``a``."""
+def count_phrases(texts: DataFrame, width: int, least: int, parts: Parts) -> DataFrame:
+    """Phrases of ``width`` words found ``least`` times or more: word ids ``w1``, ``w2`` and so on, ``a`` and ``hash``.
+
+    ``parts`` are the frequent phrases that are one word shorter.
+    """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     known = int(size // RANGE).bit_length()
-    filters = texts.mapInArrow(_phrase_filters(known), "part long, width int, filter binary")
-    return filters.groupBy("part", "width").applyInArrow(_merge(known, least), "w1 long, w2 long, w3 long, a long")
+    filters = texts.mapInArrow(_phrase_filters(width, known, parts), "part long, filter binary")
+    ids = "".join(f"w{k + 1} long, " for k in range(width))
+    return filters.groupBy("part").applyInArrow(_merge(known, least), f"{ids}a long, hash long")
 
 
 def _score(a: str, left: Column, right: Column) -> Column:
@@ -207,7 +237,8 @@ def find_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     words = count_words(texts).checkpoint()
     sizes = words.groupBy("lang").agg(F.sum("count").alias("n"))
     words = words.where(F.col("count") >= least)
-    phrases = count_phrases(texts, least).checkpoint()
+    pair_counts = count_phrases(texts, 2, least, Parts(words.select(F.col("id").alias("hash")))).checkpoint()
+    triple_counts = count_phrases(texts, 3, least, Parts(pair_counts)).checkpoint()
 
     def named(rows: DataFrame, width: int) -> DataFrame:
         for k in range(1, width + 1):
@@ -215,12 +246,11 @@ def find_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
             rows = rows.join(words.select(*columns), f"w{k}")
         return rows
 
-    pairs, triples = named(phrases.where("w3 is null"), 2), named(phrases.where("w3 is not null"), 3)
-    triple_counts = phrases.where("w3 is not null")
+    pairs, triples = named(pair_counts, 2), named(triple_counts, 3)
     held = triple_counts.select("w1", "w2", "a").union(triple_counts.select("w2", "w3", "a")).groupBy("w1", "w2").agg(F.max("a").alias("longer"))
     cut = lambda k, left, right: F.struct(_score("a", F.col(left), F.col(right)).alias("score"), F.lit(k).alias("k"), F.col(left).alias("l"), F.col(right).alias("r"))
     open_pairs = pairs.join(held, ["w1", "w2"], "left").where(F.coalesce(100 * F.col("longer") < covered * F.col("a"), F.lit(True)))
-    counts = phrases.where("w3 is null").select("w1", "w2", "a")
+    counts = pair_counts.select("w1", "w2", "a")
     longer = (triples.join(counts.withColumnRenamed("a", "f12"), ["w1", "w2"])
               .join(counts.toDF("w2", "w3", "f23"), ["w2", "w3"]))
     found = (open_pairs.select("lang", F.concat_ws(" ", "word1", "word2").alias("phrase"), "a", cut(1, "f1", "f2").alias("cut"))
