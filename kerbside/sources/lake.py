@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.time import month_start, utc_day
-from kerbside.sources.versions import is_published, path_exists, publish, read_published
+from kerbside.sources.versions import file_system, is_published, path_exists, publish, read_published
 
 
 def table_location(spark: SparkSession, root: str, name: str) -> str:
@@ -37,6 +37,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_published(spark, path) if is_published(spark, path) else spark.read.parquet(path)
 
 
+def source_state(spark: SparkSession, root: str, name: str) -> str:
+    """A text that changes when the files of a table do: place, number, size and time."""
+    fs, path = file_system(spark, table_location(spark, root, name))
+    content = fs.getContentSummary(path)
+    return f"{path} {content.getFileCount()} {content.getLength()} {fs.getFileStatus(path).getModificationTime()}"
+
+
 def sort_columns(sort_by: Sequence[str | tuple[str, bool] | Column]) -> list[Column]:
     """Sort keys from names (ascending), ``(name, ascending)`` pairs or columns."""
     keys = []

@@ -148,3 +148,19 @@ def test_extracts_of_unknown_age_are_an_error(spark):
         newest_extract_rows(rows, ["k"]).collect()
     with pytest.raises(Exception, match="unknown age: special"):
         newest_extract_rows(rows, ["k"], order=["monthly_2024-01"]).collect()
+
+
+def test_each_member_is_unpacked_in_a_task_of_its_own(spark, tmp_path):
+    from kerbside.sources import archives
+    for year in (2019, 2020):
+        _land(tmp_path, year, {f"{year}_{m:02}_001": range(m) for m in range(1, 13)} | {f"{year - 1}_12_001": [1]})
+    before, archives.TASK_BYTES = archives.TASK_BYTES, 100
+    try:
+        lines = archives.read_archive_lines(spark, str(tmp_path), base=str(tmp_path))
+    finally:
+        archives.TASK_BYTES = before
+    found = lines.withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 2 * sum(m + 1 for m in range(1, 13))
+    assert len({r.task for r in found}) > 12 and len({(r.member, r.task) for r in found}) == 24
+    assert {(r.path, r.year, r.stem[:4]) for r in found} == {(f"opendata_txt_{y}.zip", y, str(y)) for y in (2019, 2020)}
+    assert archives.read_archive_lines(spark, str(tmp_path), [2020]).count() == len(found) // 2
