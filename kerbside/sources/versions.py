@@ -93,6 +93,16 @@ def source_of(spark: SparkSession, path: str) -> str | None:
     return runs[0][1]["source"] if runs else None
 
 
+def write_run(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` below a table without making it part of the table; returns the run's folder."""
+    path = path.rstrip("/")
+    taken = [int(n[len(RUN):]) for n in _folders(df.sparkSession, path) if n.startswith(RUN)]
+    run = f"{path}/{RUN}{max(taken, default=0) + 1:09d}"
+    writer = df.write.mode("error")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(run)
+    return run
+
+
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), replaces: Iterable | None = None,
             source: str | None = None) -> DataFrame:
     """Write ``df`` as a new run of the table at ``path`` and return the table.
@@ -101,14 +111,10 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), replaces
     also where ``df`` has none for them; an empty list only adds rows, and None
     replaces the whole table.
     """
-    spark, path = df.sparkSession, path.rstrip("/")
-    taken = [int(n[len(RUN):]) for n in _folders(spark, path) if n.startswith(RUN)]
-    run = f"{path}/{RUN}{max(taken, default=0) + 1:09d}"
-    writer = df.write.mode("error")
-    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(run)
+    run = write_run(df, path, partition_by)
     gone = None if replaces is None else [None if v is None else str(v) for v in replaces]
-    _mark(spark, run, {"replaces": gone, "schema": json.loads(df.schema.json()), "source": source})
-    return read_published(spark, path)
+    _mark(df.sparkSession, run, {"replaces": gone, "schema": json.loads(df.schema.json()), "source": source})
+    return read_published(df.sparkSession, path)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
