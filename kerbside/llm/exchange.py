@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: Mean bytes of text in a block.
 BLOCK_BYTES = 2 << 20
+#: Blocks for each key range.  Every block sends a row to most ranges, so fewer ranges mean fewer and longer rows.
+BLOCKS_PER_PART = 8
 #: Documents without an id come after all others.
 NO_ID = 2**63 - 1
 #: Rows between blocks and parts; ``level`` tells the steps of an operator apart.
@@ -31,14 +33,14 @@ ANSWERS = "block int, part int, level int, answer binary"
 
 
 def in_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
-    """Columns ``block``, ``id``, ``text`` and ``row`` (the document without its text); number of blocks."""
+    """Columns ``block``, ``id``, ``text`` and ``row`` (the document without its text); number of key ranges."""
     size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count = max(size // BLOCK_BYTES + 1, partitions)
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     return docs.select(F.pmod(F.xxhash64(key), F.lit(count)).cast("int").alias("block"), key.alias("id"),
-                       F.col(text_col).cast("string").alias("text"), F.struct(*rest).alias("row")), count
+                       F.col(text_col).cast("string").alias("text"), F.struct(*rest).alias("row")), max(count // BLOCKS_PER_PART, partitions)
 
 
 def in_order(table: pa.Table) -> pa.Table:
