@@ -7,9 +7,9 @@ probability in the proportions of the next shorter context, down to all bytes
 being alike.  The code length of a text is the sum of -log2 of these
 probabilities, and the language with the shortest code wins.
 
-All trees share one set of contexts, so the code lengths of every byte under
-every language stand in one table whose size has a fixed bound; tasks look up
-whole batches of text at once.
+Each tree keeps its own contexts, whatever other languages there are, and takes a
+few megabytes at most.  A text is followed once through the contexts of all trees
+together, and each of these points to the longest one that a language has.
 """
 
 from __future__ import annotations
@@ -28,10 +28,10 @@ SAMPLE_BYTES = 1 << 20
 #: Texts of each language that are always in the sample, and pieces that are taken from a long one.
 LEAST_TEXTS = 8
 SPREAD = 16
-#: Longest context in bytes, fewest times it must occur, and bytes of the table of code lengths.
+#: Longest context in bytes, fewest times it must occur, and the most contexts of a language, half a kilobyte each.
 LONGEST = 4
 FEWEST = 16
-TABLE_BYTES = 32 << 20
+CONTEXTS = 8192
 UNKNOWN = "und"
 #: Stands before the first byte of every text.
 START = 10
@@ -76,45 +76,55 @@ class ContextTrees:
 
     def __init__(self, texts: dict[str, list[bytes]], longest: int = LONGEST, fewest: int = FEWEST):
         self.languages, self.longest = sorted(texts), longest
-        pad = bytes([START]) * longest
-        most = min(2**15 - 1, TABLE_BYTES // (1024 * max(1, len(texts))))
-        following = []  # by language and context length: strings of context and next byte, with their counts
-        best: dict[tuple[int, int], int] = {}
-        for language in self.languages:
-            data = np.frombuffer(pad + pad.join(texts[language]), np.uint8)
-            tables = []
-            for order in range(longest + 1):
-                codes, counts = np.unique(_codes(data[longest - order:], order + 1), return_counts=True)
-                tables.append((codes, counts))
-                contexts, at = np.unique(codes >> 8, return_index=True)
-                for context, total in zip(contexts.tolist(), np.add.reduceat(counts, at).tolist()):
-                    if total >= fewest or not order:
-                        best[order, context] = max(best.get((order, context), 0), total)
-            following.append(tables)
-        # A context is never rarer than one that extends it, so shorter ones always come first.
-        kept = sorted(best, key=lambda c: (-best[c], c))[:most] or [(0, 0)]
-        kept.sort()
+        trees = [self._tree(texts[language], fewest) for language in self.languages]
+        kept = sorted(set().union(*[numbers for numbers, _ in trees], [(0, 0)]))
         numbers = {context: i for i, context in enumerate(kept)}
-        kept = [c for c in kept if c[0] == 0 or (c[0] - 1, c[1] & (1 << 8 * (c[0] - 1)) - 1) in numbers]
-        numbers = {context: i for i, context in enumerate(kept)}
-        chance = np.full((len(kept), 256, len(self.languages)), 1 / 256)
-        for i, (order, context) in enumerate(kept):
-            parent = numbers[order - 1, context & (1 << 8 * (order - 1)) - 1] if order else None
-            for k, tables in enumerate(following):
-                codes, counts = tables[order]
-                a, b = np.searchsorted(codes, [context << 8, (context + 1) << 8])
-                shorter = chance[parent, :, k] if order else np.full(256, 1 / 256)
-                chance[i, :, k] = self._predict(codes[a:b] & 255, counts[a:b], shorter)
-        self.bits = -np.log2(chance).astype(np.float32).reshape(-1, len(self.languages))
+        self.bits = np.concatenate([bits for _, bits in trees]).ravel() if trees else np.zeros(0, np.float16)
+        # rows[k][i]: where language k keeps the longest context it has that context i ends with
+        self.rows, before = [], 0
+        for own, bits in trees:
+            row = np.zeros(len(kept), np.int64)
+            for i, (order, context) in enumerate(kept):  # shorter contexts come first
+                row[i] = own[order, context] + before if (order, context) in own else row[numbers[self._shorter(order, context)]]
+            self.rows.append(row * 256)
+            before += len(bits)
         # steps[k][context * 256 + byte]: the context made longer by the byte before it, if kept
         self.steps = []
         for order in range(longest):
-            step = np.repeat(np.arange(len(kept), dtype=np.int16), 256)
+            step = np.repeat(np.arange(len(kept), dtype=np.int32), 256)
             for (size, context), i in numbers.items():
                 if size == order + 1:
-                    step[numbers[order, context & (1 << 8 * order) - 1] * 256 + (context >> 8 * order)] = i
+                    step[numbers[self._shorter(size, context)] * 256 + (context >> 8 * order)] = i
             self.steps.append(step)
 
+    @staticmethod
+    def _shorter(order: int, context: int) -> tuple[int, int]:
+        """A context without its first byte."""
+        return order - 1, context & (1 << 8 * (order - 1)) - 1
+
+    def _tree(self, texts: list[bytes], fewest: int) -> tuple[dict[tuple[int, int], int], np.ndarray]:
+        """Contexts of one language with their rows, and the bits of each next byte."""
+        pad = bytes([START]) * self.longest
+        data = np.frombuffer(pad + pad.join(texts), np.uint8)
+        tables, totals = [], {(0, 0): len(data)}
+        for order in range(self.longest + 1):
+            codes, counts = np.unique(_codes(data[self.longest - order:], order + 1), return_counts=True)
+            tables.append((codes, counts))
+            contexts, at = np.unique(codes >> 8, return_index=True)
+            totals |= {(order, c): n for c, n in zip(contexts.tolist(), np.add.reduceat(counts, at).tolist()) if order and n >= fewest}
+        # A context is never rarer than one that extends it, so the shorter ones are kept first.
+        numbers: dict[tuple[int, int], int] = {}
+        for context in sorted(sorted(totals, key=lambda c: (-totals[c], c))[:CONTEXTS]):
+            if not context[0] or self._shorter(*context) in numbers:
+                numbers[context] = len(numbers)
+        chance = np.empty((len(numbers), 256))
+        for (order, context), i in numbers.items():
+            codes, counts = tables[order]
+            a, b = np.searchsorted(codes, [context << 8, (context + 1) << 8])
+            shorter = chance[numbers[self._shorter(order, context)]] if order else np.full(256, 1 / 256)
+            chance[i] = self._predict(codes[a:b] & 255, counts[a:b], shorter)
+        return numbers, -np.log2(chance).astype(np.float16)
+
     @staticmethod
     def _predict(seen: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         if not len(seen):
@@ -142,8 +152,8 @@ class ContextTrees:
                     first = begins + near - at
                     before[first[(first >= 0) & (first < len(before))]] = START
                 context = step[context * 256 + before].astype(np.int64)
-            bits = self.bits[context * 256 + data[at:stop]]
-            out[rows] += np.add.reduceat(bits, np.maximum(begins - at, 0), axis=0, dtype=np.float64)
+            for k, row in enumerate(self.rows):
+                out[rows, k] += np.add.reduceat(self.bits[row[context] + data[at:stop]], np.maximum(begins - at, 0), dtype=np.float64)
         return out
 
 

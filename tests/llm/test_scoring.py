@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.llm.language import language_identifier, sample_texts
+from kerbside.llm.language import ContextTrees, language_identifier, sample_texts
 from kerbside.llm.quality import compressor, quality_scorer, size_difference, train_dictionary
 from kerbside.llm.token_counts import token_counter
 from tests.llm.texts import SCHEMA, made_up_documents
@@ -45,6 +48,32 @@ def test_a_language_of_few_long_texts_is_learned(spark):
     assert sum(r.lang == "y" for r in found) >= 19
 
 
+def plain_code_length(text: bytes, sample: bytes, longest: int, fewest: int) -> float:
+    """Bits of a text by asking the sample anew for every byte."""
+    pad = b"\n" * longest
+    sample, text = pad + sample, pad + text
+
+    def chances(context: bytes) -> list[float]:
+        following = Counter(sample[i + len(context)] for i in range(longest - len(context), len(sample) - len(context)) if sample.startswith(context, i))
+        shorter = chances(context[1:]) if context else [1 / 256] * 256
+        if context and following.total() < fewest:
+            return shorter
+        escape, rest = len(following), sum(p for b, p in enumerate(shorter) if b not in following)
+        return [following[b] / (following.total() + escape) if b in following else p * escape / (following.total() + escape) / rest for b, p in enumerate(shorter)]
+    return sum(-math.log2(chances(text[i - longest:i])[text[i]]) for i in range(longest, len(text)))
+
+
+def test_code_lengths_equal_a_plain_calculation_whatever_else_is_learned():
+    samples = {lang: [" ".join(babble("abcdefg", seed, 8)).encode()] for lang, seed in (("x", 1), ("y", 2), ("z", 3))}
+    texts = [t.encode() for t in babble("abcdefgh", 1, 3, words=8)] + [b"a", "é\n".encode(), b""]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    found = ContextTrees(samples, longest=3, fewest=5).code_lengths(data, offsets)
+    for k, lang in enumerate(samples):
+        assert found[:, k] == pytest.approx([plain_code_length(t, samples[lang][0], 3, 5) for t in texts], rel=2e-3)
+    alone = ContextTrees({"x": samples["x"]}, longest=3, fewest=5).code_lengths(data, offsets)
+    assert (alone[:, 0] == found[:, 0]).all()
+
+
 def test_without_labelled_text_every_language_is_unknown(spark):
     docs = spark.createDataFrame([("some text", None)], "text string, lang string")
     assert docs.select(language_identifier(docs)(F.col("text"))["lang"]).first()[0] == "und"
