@@ -52,8 +52,14 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Choose how often each document enters the final mix; those that do not enter go."""
-    return mix_sources(docs, with_text=True).where("repeats > 0").select("row.*", "size", "target", "repeats")
+    """Choose how often each document enters the final mix; those that do not enter go.
+
+    Adds ``size``, ``target`` and ``repeats``, each after ``mix_`` where the
+    documents have such a column already.
+    """
+    held = {c.lower() for c in docs.columns}
+    added = [F.col(c).alias(f"mix_{c}" if c in held else c) for c in ("size", "target", "repeats")]
+    return mix_sources(docs, with_text=True).where("repeats > 0").select("row.*", *added)
 
 
 STAGES = [

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 #: Mean bytes of text in a block.
 BLOCK_BYTES = 2 << 20
 #: Blocks for each key range.  Every block sends a row to most ranges, so fewer ranges mean fewer and longer rows.
-BLOCKS_PER_PART = 8
+BLOCKS_PER_PART = 4
 #: Documents without an id come after all others.
 NO_ID = 2**63 - 1
 #: Rows between blocks and parts; ``level`` tells the steps of an operator apart.

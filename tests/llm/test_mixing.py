@@ -41,5 +41,15 @@ def test_words_taken_come_near_the_targets(spark, monkeypatch, most_broadcast):
     for source in {r.row.source for r in got}:
         mine = [r for r in got if r.row.source == source]
         assert {r.source_size for r in mine} == {sum(r.size for r in mine)}
-        assert abs(sum(r.size * r.repeats for r in mine) - mine[0].target) <= max(r.size for r in mine) / 2 + 1e-6
+        missing = mine[0].target - sum(r.size * r.repeats for r in mine)
+        whole = mine[0].target // mine[0].source_size
+        assert abs(missing) <= 0.01 * mine[0].target or not any(0 < r.size < 2 * missing for r in mine if r.repeats == whole)
     assert len({r.row.source: r.target for r in got}) == 4
+
+
+def test_one_long_document_does_not_spoil_the_mix(spark):
+    rows = [(i, "w " * n, None, source, 1) for source in "ab" for i, n in enumerate([5000] + [20] * 900, 1000 * ord(source))]
+    got = mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
+    for source in "ab":
+        mine = [r for r in got if r.row.source == source]
+        assert sum(r.size * r.repeats for r in mine) == pytest.approx(mine[0].target, rel=0.01)

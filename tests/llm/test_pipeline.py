@@ -22,3 +22,9 @@ def test_stages_take_odd_rows_and_keep_the_columns(spark, tmp_path):
     ids = [r.doc_id for r in result]
     assert all(r.text and r.repeats > 0 for r in result)
     assert 50 < len(ids) == len(set(ids)) and 7001 not in ids and not {1000, 1001, 1002} & set(ids)
+
+
+def test_columns_of_the_mix_do_not_clash(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "some words here", "s", i) for i in range(6)], "doc_id long, text string, source string, `Size` int")
+    corpus_pipeline.mix(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / "mix"))
+    assert spark.read.parquet(str(tmp_path / "mix")).columns == [*docs.columns, "mix_size", "target", "repeats"]
