@@ -9,7 +9,9 @@ Only distinct fingerprints are compared.  Two of them that differ in at most
 meet in at least one shard keyed by the blocks they agree on.  Each shard is a
 BK-tree: a node's children are keyed by their distance to it, and a search
 follows only keys within the radius.  A shard returns one link per member, never
-all pairs, and the links are joined into groups by connected components.
+all pairs, and the links are joined into groups by connected components.  The
+members of a crowded shard, such as the variants of one template, are dealt anew
+by more bits, so that they spread over many shards.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ from kerbside.session import shared_dir
 BITS = 64
 #: Fingerprints that may share a shard on average before shards are keyed by more bits.
 SHARD = 64
+#: Fingerprints above which a shard is dealt anew, and how often that is done.
+CROWDED = 4096
+MOST_DEALS = 4
 #: Shingles whose bits are unpacked at a time.
 PIECE = 1 << 15
 
@@ -115,9 +120,12 @@ def shard_links(values: list[int], radius: int) -> Iterator[tuple[int, int]]:
     yield from ((value, values[top(i)]) for i, value in enumerate(values) if top(i) != i)
 
 
-def shard_masks(count: int, radius: int) -> list[int]:
-    """Bit masks such that any two of ``count`` fingerprints within the radius agree under one of them."""
-    blocks = radius + 1
+def shard_masks(count: int, radius: int, deal: int = 0) -> list[int]:
+    """Bit masks such that any two of ``count`` fingerprints within the radius agree under one of them.
+
+    With every ``deal`` the fingerprints of a shard have more bits in common.
+    """
+    blocks = radius + 1 + 2 * deal
     while blocks < BITS // 4 and count > SHARD << BITS * (blocks - radius) // blocks:
         blocks += 1
     edges = [BITS * i // blocks for i in range(blocks + 1)]
@@ -125,12 +133,19 @@ def shard_masks(count: int, radius: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(parts, blocks - radius)]
 
 
-def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
+def link_fingerprints(prints: DataFrame, radius: int, deal: int = 0) -> DataFrame:
     """Links (``src``, ``dst``) that connect the distinct values of the long column ``fingerprint``."""
-    masks = [m - (1 << BITS) if m >> BITS - 1 else m for m in shard_masks(prints.count(), radius)]
+    masks = [m - (1 << BITS) if m >> BITS - 1 else m for m in shard_masks(prints.count(), radius, deal)]
     keys = F.array(*[F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(masks)])
-    shards = (prints.select("fingerprint", F.explode(keys).alias("key")).select("key.mask", "key.bits", "fingerprint")
-              .repartition("mask", "bits").sortWithinPartitions("mask", "bits", "fingerprint"))
+    dealt = prints.select("fingerprint", F.explode(keys).alias("key")).select("key.mask", "key.bits", "fingerprint")
+    deeper = None
+    if deal < MOST_DEALS:
+        crowded = dealt.groupBy("mask", "bits").count().where(F.col("count") > CROWDED).select("mask", "bits").checkpoint()
+        if not crowded.isEmpty():
+            members = dealt.join(crowded, ["mask", "bits"], "left_semi").select("fingerprint").distinct().checkpoint()
+            dealt = dealt.join(crowded, ["mask", "bits"], "left_anti")
+            deeper = link_fingerprints(members, radius, deal + 1)
+    shards = dealt.repartition("mask", "bits").sortWithinPartitions("mask", "bits", "fingerprint")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in sorted_groups(batches, ["mask", "bits"]):
@@ -139,7 +154,8 @@ def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
             pairs = np.array(links, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["src", "dst"])
 
-    return shards.mapInArrow(search, "src long, dst long")
+    links = shards.mapInArrow(search, "src long, dst long")
+    return links if deeper is None else links.unionByName(deeper)
 
 
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:

@@ -5,11 +5,14 @@ has a weighted similarity of at least 0.8 with it: over shingles of five words,
 the sum of the smaller counts over the sum of the larger ones.  A document that is
 shorter than the item is a window as a whole.
 
-Such a window holds many shingles of the item, in whatever order, so only windows
-that hold enough of them are looked at.  Each gets a SimHash fingerprint.  Fingerprints are cut into
+Windows as long as an item get a SimHash fingerprint.  Fingerprints are cut into
 blocks, and the index of each block lists the items within a few bits of every
 block value, so that every item within the full radius is found in at least one
-block.  The candidates are then verified by their exact similarity.
+block.  The items found are then verified by their exact similarity.
+
+A window that leaks holds many shingles of its item, in whatever order, so those
+that hold too few get no fingerprint.  Fingerprints of neighbouring windows come
+from running sums, so long items need no more memory than short ones.
 
 Words are split at ASCII white space and compared with A-Z lowered.
 """
@@ -32,18 +35,33 @@ SIMILARITY = 0.8
 BLOCKS = 7
 BLOCK_RADIUS = 2
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
-#: Items that one pass over the documents looks for.
+#: Items that one pass over the documents looks for, and bytes of their texts.
 ITEMS = 5000
-#: Windows handled at a time.
-PIECE = 4096
+ITEM_BYTES = 16 << 20
+#: Shingles beyond one window whose bits are summed at a time.
+SPAN = 1 << 14
+#: Pairs of a window and an item looked up at a time.
+PAIRS = 1 << 24
 MATCHES = "array<struct<item_id: long, similarity: double, start: long, end: long>>"
 
 
-def simhash_rows(shingles: np.ndarray) -> np.ndarray:
-    """Fingerprints of windows that each have the same number of shingles."""
-    bits = np.unpackbits(np.ascontiguousarray(shingles).view(np.uint8).reshape(*shingles.shape, 8), axis=2, bitorder="little")
-    ones = bits.sum(axis=1, dtype=np.uint32)
-    return np.packbits(ones * 2 > shingles.shape[1], axis=1, bitorder="little").view(np.uint64).ravel()
+def window_prints(shingles: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
+    """SimHash fingerprints of the windows of ``count`` shingles at rising ``starts``."""
+    out = np.empty(len(starts), np.uint64)
+    a = 0
+    while a < len(starts):
+        # Windows that begin close together share their sums.
+        b = int(np.searchsorted(starts, starts[a] + max(count, SPAN)))
+        apart = np.flatnonzero(np.diff(starts[a:b]) > count)
+        b = a + int(apart[0]) + 1 if len(apart) else b
+        span = np.ascontiguousarray(shingles[starts[a]:starts[b - 1] + count])
+        bits = np.unpackbits(span.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        sums = np.zeros((len(span) + 1, 64), np.int32)
+        np.cumsum(bits, axis=0, dtype=np.int32, out=sums[1:])
+        at = starts[a:b] - starts[a]
+        out[a:b] = np.packbits((sums[at + count] - sums[at]) * 2 > count, axis=1, bitorder="little").view(np.uint64).ravel()
+        a = b
+    return out
 
 
 class ItemIndex:
@@ -59,7 +77,7 @@ class ItemIndex:
             shingles = word_windows(words, min(SHINGLE, len(words)))
             hashes.append(np.unique(shingles))
             owners.append(np.full(len(hashes[-1]), len(self.ids)))
-            prints.append(simhash_rows(shingles[None])[0])
+            prints.append(window_prints(shingles, np.zeros(1, np.int64), len(shingles))[0])
             self.ids.append(item_id)
             self.sizes.append(len(words))
             self.counts.append(Counter(shingles.tolist()))
@@ -81,12 +99,18 @@ class ItemIndex:
     def _block(prints: np.ndarray, a: int, b: int) -> np.ndarray:
         return prints >> np.uint64(a) & np.uint64((1 << b - a) - 1)
 
-    def among(self, prints: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """Whether each fingerprint is within the radius of the item it stands beside."""
-        found = np.zeros(len(prints), bool)
+    def lookup(self, prints: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a fingerprint and one of ``items`` within the radius, by their places."""
+        if len(prints) * len(items) > PAIRS and len(prints) > 1:
+            half = len(prints) // 2
+            (a, b), (c, d) = self.lookup(prints[:half], items), self.lookup(prints[half:], items)
+            return np.append(a, c + half), np.append(b, d)
+        found = np.zeros((len(prints), len(items)), bool)
         for near, a, b in zip(self.near, self.edges, self.edges[1:]):
-            found |= near[self._block(prints, a, b), items]
-        return found & (np.bitwise_count(prints ^ self.prints[items]) <= RADIUS)
+            found |= near[self._block(prints, a, b)[:, None], items]
+        at, item = np.nonzero(found)
+        close = np.bitwise_count(prints[at] ^ self.prints[items[item]]) <= RADIUS
+        return at[close], items[item[close]]
 
     def windows(self, hashes: np.ndarray, edges: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Windows with enough shingles of ``width`` words that an item has too: first word, number of words and item."""
@@ -127,18 +151,18 @@ class ItemIndex:
             shingles = word_windows(hashes, width)
             starts, sizes, items = self.windows(hashes, edges, width)
             for size in np.unique(sizes).tolist():
-                same = np.flatnonzero(sizes == size)
-                for k in range(0, len(same), PIECE):
-                    at, item = starts[same[k:k + PIECE]], items[same[k:k + PIECE]]
-                    rows = shingles[at[:, None] + np.arange(size - width + 1)]
-                    close = np.flatnonzero(self.among(simhash_rows(rows), item))
-                    texts = np.searchsorted(edges, at[close], "right") - 1
-                    for i, row, begin, values in zip(item[close].tolist(), texts.tolist(), at[close].tolist(), rows[close].tolist()):
-                        here, there = Counter(values), self.counts[i]
-                        shared = (here & there).total()
-                        similarity = shared / (here.total() + there.total() - shared)
-                        if similarity >= SIMILARITY and similarity > found[row].get(i, (0.0,))[0]:
-                            found[row][i] = similarity, begin - int(edges[row]), begin - int(edges[row]) + size
+                same = sizes == size
+                begins, wanted = np.unique(starts[same]), np.unique(items[same])
+                text = np.searchsorted(edges, begins, "right") - 1
+                at, item = self.lookup(window_prints(shingles, begins, size - width + 1), wanted)
+                # A window is as long as its item, or it is a whole text that is shorter.
+                fits = (self.sizes[item] == size) | ((self.sizes[item] > size) & (edges[text[at] + 1] - edges[text[at]] == size))
+                for i, row, begin in zip(item[fits].tolist(), text[at[fits]].tolist(), begins[at[fits]].tolist()):
+                    here, there = Counter(shingles[begin:begin + size - width + 1].tolist()), self.counts[i]
+                    shared = (here & there).total()
+                    similarity = shared / (here.total() + there.total() - shared)
+                    if similarity >= SIMILARITY and similarity > found[row].get(i, (0.0,))[0]:
+                        found[row][i] = similarity, begin - int(edges[row]), begin - int(edges[row]) + size
         return found
 
 
@@ -148,7 +172,7 @@ def leak_finder(items: DataFrame, id_col: str = "item_id", text_col: str = "text
     Each match holds the item's id, the similarity, and the first word and the
     end of the most similar window.  Null and empty items and texts match nothing; an item
     of fewer than five words must occur whole.  Items are read in blocks of a
-    fixed number, and the documents are searched once for each block.
+    bounded number and size, and the documents are searched once for each block.
     """
     spark, finders, block = items.sparkSession, [], []
 
@@ -164,11 +188,13 @@ def leak_finder(items: DataFrame, id_col: str = "item_id", text_col: str = "text
                                pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "start": pa.int64(), "end": pa.int64()})))
         return F.arrow_udf(search, MATCHES)
 
+    held = 0
     for row in items.select(F.col(id_col).cast("long"), F.col(text_col)).where(F.col(text_col).isNotNull()).toLocalIterator():
         block.append(tuple(row))
-        if len(block) == ITEMS:
+        held += len(row[1])
+        if len(block) == ITEMS or held >= ITEM_BYTES:
             finders.append(finder(block))
-            block = []
+            block, held = [], 0
     if block or not finders:
         finders.append(finder(block))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -133,3 +134,32 @@ def test_documents_shorter_than_the_item_are_compared_whole():
     texts = [item[:-1], item[3:], item[:49], item[:48], item[:4], []]
     found = ItemIndex([(5, " ".join(item))]).matches(*text_bytes(pa.array([" ".join(t) for t in texts])))
     assert found == [{0: (55 / 56, 0, 59)}, {0: (53 / 56, 0, 57)}, {0: (45 / 56, 0, 49)}, {}, {}, {}]
+
+
+def test_a_very_long_item_is_found_in_bounded_memory():
+    item = [f"w{k % 7919}-{k % 31}" for k in range(20000)]
+    text = ["before"] * 5000 + item[:9000] + ["changed"] * 20 + item[9020:] + ["after"] * 5000
+    index = ItemIndex([(5, " ".join(item)), (6, "another item of some words")])
+    data, offsets = text_bytes(pa.array([" ".join(text)]))
+    tracemalloc.start()
+    found = index.matches(data, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(i, a, b) for i, (_, a, b) in found[0].items()] == [(0, 5000, 25000)] and peak < 500 << 20
+
+
+def test_crowded_shards_are_dealt_anew_and_give_the_same_groups(spark, monkeypatch):
+    from kerbside.llm import fingerprints
+    from kerbside.operators.components import connected_components
+    rng = random.Random(9)
+    values = {rng.getrandbits(48) << 16 | 0xABCD for _ in range(3000)}  # all in one shard of the first deal
+    chains = [v for v in sorted(values)[:200]]
+    values |= {v ^ (0b111 << 16 + k) for v in chains for k in (0, 9)} | {v ^ 0b101 for v in chains}
+    prints = spark.createDataFrame([(v - 2**64 if v >> 63 else v,) for v in values], "fingerprint long")
+
+    def groups():
+        links = fingerprints.link_fingerprints(prints, 3).distinct().checkpoint()
+        return {tuple(r) for r in connected_components(prints.toDF("id"), links).collect()}
+    whole = groups()
+    monkeypatch.setattr(fingerprints, "CROWDED", 200)
+    assert groups() == whole and len({c for _, c in whole}) == len(whole) - 600
