@@ -88,14 +88,16 @@ class ContextTrees:
                 row[i] = own[order, context] + before if (order, context) in own else row[numbers[self._shorter(order, context)]]
             self.rows.append(row * 256)
             before += len(bits)
-        # steps[k][context * 256 + byte]: the context made longer by the byte before it, if kept
+        # steps[k]: number of the first context of k bytes, and each of these made longer by the byte before it, if kept
         self.steps = []
         for order in range(longest):
-            step = np.repeat(np.arange(len(kept), dtype=np.int32), 256)
+            same = [i for i, context in enumerate(kept) if context[0] == order]
+            first = same[0] if same else len(kept)
+            step = np.repeat(np.arange(first, first + len(same), dtype=np.int32), 256)
             for (size, context), i in numbers.items():
                 if size == order + 1:
-                    step[numbers[self._shorter(size, context)] * 256 + (context >> 8 * order)] = i
-            self.steps.append(step)
+                    step[(numbers[self._shorter(size, context)] - first) * 256 + (context >> 8 * order)] = i
+            self.steps.append((first, step))
 
     @staticmethod
     def _shorter(order: int, context: int) -> tuple[int, int]:
@@ -145,13 +147,14 @@ class ContextTrees:
             rows = rows[offsets[rows + 1] > offsets[rows]]  # texts with a byte in this piece
             begins = offsets[rows]
             context = np.zeros(stop - at, np.int64)
-            for back, step in enumerate(self.steps, 1):
+            for back, (longer, step) in enumerate(self.steps, 1):
                 before = np.full(stop - at, START, np.int64)
                 before[max(0, back - at):] = data[max(0, at - back):stop - back]
                 for near in range(back):  # the first bytes of a text have no earlier ones
                     first = begins + near - at
                     before[first[(first >= 0) & (first < len(before))]] = START
-                context = step[context * 256 + before].astype(np.int64)
+                grows = np.flatnonzero(context >= longer)
+                context[grows] = step[(context[grows] - longer) * 256 + before[grows]]
             for k, row in enumerate(self.rows):
                 out[rows, k] += np.add.reduceat(self.bits[row[context] + data[at:stop]], np.maximum(begins - at, 0), dtype=np.float64)
         return out
