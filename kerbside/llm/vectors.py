@@ -33,6 +33,8 @@ MISSED = 1e-4
 STRANGERS = 8
 #: Vectors of a bucket compared in one go.
 TILE = 2048
+#: Most crowded buckets that are sent to every task; more are joined by a shuffle.
+MOST_BROADCAST = 1 << 20
 
 
 def same_step(distance: float) -> float:
@@ -117,7 +119,9 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     keyed = distinct.select("node", "copies", "same.size", kind.alias("kind"), "vector").mapInArrow(
         bucket, f"bucket long, nth int, kind long, node long, copies long, size int, vector {element}, marks binary")
     crowded = (keyed.groupBy("bucket").count().where(F.col("count") > TILE)
-               .select("bucket", F.ceil(F.col("count") / TILE).cast("int").alias("tiles")))
+               .select("bucket", F.ceil(F.col("count") / TILE).cast("int").alias("tiles")).checkpoint())
+    if crowded.count() <= MOST_BROADCAST:
+        crowded = F.broadcast(crowded)  # the vectors then move once
     tile = F.coalesce(F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"), F.lit(0))
     dealt = (keyed.join(crowded, "bucket", "left").withColumn("tile", tile)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("tiles"), F.lit(1)) - 1)))
