@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import mix, sorted_groups
 from kerbside.operators.components import connected_components
+from kerbside.operators.selection import bounded
 from kerbside.session import shared_dir
 
 #: Width of a projection's steps.
@@ -190,7 +191,8 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     # The same vectors mostly meet again in other tables; they are compared once, as of the first of these.
     families = (dealt.mapInArrow(_families(signs_apart(similarity)), "family long, nth int, node long, tile int")
                 .groupBy("family", "node").agg(F.min("nth").alias("nth"), F.first("tile").alias("tile")))
-    gathered = families.join(vectors, "node").repartition("family").sortWithinPartitions("family", "kind", "node")
+    # A short list of members goes to the vectors, so that only these move.
+    gathered = vectors.join(bounded(families), "node").repartition("family").sortWithinPartitions("family", "kind", "node")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in sorted_groups(batches, ["family", "kind"]):
