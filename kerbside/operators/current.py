@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.time import extract_rank
+from kerbside.operators.selection import bounded
 
 # Keys of one reading in each feed.
 ARC_KEY = ("iu_ac", "t_1h")
@@ -43,6 +44,22 @@ def newest_extract_rows(readings: DataFrame, key: Sequence[str], extract_col: st
     return newest.dropDuplicates(others).select(*readings.columns)
 
 
+def newest_extract_rows_of_large_keys(readings: DataFrame, key: Sequence[str], extract_col: str = "extract",
+                                      order: Sequence[str] | None = None) -> DataFrame:
+    """The rows that :func:`newest_extract_rows` keeps, for few keys with many rows each.
+
+    All readings of an arc that lack a time share one key.  Here the newest
+    extract of each key is an aggregate that merges from task to task, and its
+    short list is sent to the rows, so the rows of one key need not meet.
+    """
+    aged = readings.withColumn("_age", extract_rank(extract_col, order))
+    names = [f"_key{i}" for i in range(len(key))]
+    newest = bounded(aged.groupBy(*[F.col(k).alias(n) for k, n in zip(key, names)]).agg(F.max("_age").alias("_newest")))
+    same = [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(key, names)]
+    others = [c for c in readings.columns if c != extract_col]
+    return aged.join(newest, [*same, F.col("_age") == F.col("_newest")], "left_semi").dropDuplicates(others).select(*readings.columns)
+
+
 def current_arc_readings(arc_readings: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
     return newest_extract_rows(arc_readings, ARC_KEY, order=order)
 

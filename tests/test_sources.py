@@ -150,6 +150,24 @@ def test_extracts_of_unknown_age_are_an_error(spark):
         newest_extract_rows(rows, ["k"], order=["monthly_2024-01"]).collect()
 
 
+def test_readings_without_a_time_are_merged_without_gathering_a_key(spark, tmp_path):
+    from kerbside.operators.current import newest_extract_rows, newest_extract_rows_of_large_keys
+    from kerbside.sources.increment import merge_increment, read_day_table
+    extracts = ["snapshot_2024-01-10", "monthly_2024-01", "monthly_2024-02"]
+    made = [(arc, None if i % 3 else f"2024-01-0{1 + i % 5} 01:00:00", i % 7, extracts[(i + len(arc or "")) % (3 if arc == "a" else 2)])
+            for i in range(120) for arc in ("a", "bb", None)]
+    rows = spark.createDataFrame(made, "iu_ac string, t_1h string, q int, extract string").withColumn("t_1h", F.col("t_1h").cast("timestamp"))
+    want = sorted(map(str, newest_extract_rows(rows, ["iu_ac", "t_1h"]).collect()))
+    large = newest_extract_rows_of_large_keys(rows, ["iu_ac", "t_1h"])
+    assert sorted(map(str, large.collect())) == want
+    plan = large._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "BroadcastHashJoin" in plan
+    table = str(tmp_path / "readings")
+    for extract in extracts:
+        merge_increment(spark, table, rows.where(F.col("extract") == extract), ["iu_ac", "t_1h"], "t_1h")
+    assert sorted(map(str, read_day_table(spark, table, rows.schema).select(*rows.columns).collect())) == want
+
+
 def test_each_member_is_unpacked_in_a_task_of_its_own(spark, tmp_path):
     from kerbside.sources import archives
     for year in (2019, 2020):
