@@ -35,6 +35,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLANKS, BREAKS = b" \t", b".,;:!?\n\v\f\r"
 #: Language of texts without one.
 NO_LANG = "und"
+#: Shares in which the phrases of a language are ranked before all are.
+RANKED_SHARES = 64
 #: Bytes of text counted together, and those behind one range of quotients.
 SHARE, RANGE = 8 << 20, 8 << 20
 #: Bits of the bitmap for each frequent part, the most it has (as a power of two), and where a part's hash gives its bits.
@@ -259,7 +261,12 @@ def find_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
 
 
 def top_collocations(found: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` phrases of each language by score, occurrences and text, with their ``rank``."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+    """The first ``count`` phrases of each language by score, occurrences and text, with their ``rank``.
+
+    Each language is ranked in shares first, so that its last ranking meets at
+    most ``count`` phrases of each share however many there are.
+    """
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    first = lambda rows, *keys: rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= count)
+    ranked = first(first(found.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_SHARES))), "lang", "share"), "lang")
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
