@@ -72,3 +72,19 @@ def test_stored_dashboard_files_hold_its_order(spark, sf0001):
     rows = [r for f in files for r in spark.read.parquet(f).collect()]
     streets = [r["libelle"] for r in rows if r["libelle"] is not None]
     assert len(rows) == stored.count() and streets == sorted(streets, key=str.encode)
+
+
+def test_camera_dashboard_comes_in_order_without_moving_its_product(spark):
+    from kerbside.plans import models as M
+    hours = [None, *(f"2024-01-0{d} 0{h}:00:00" for d in (1, 2) for h in (0, 5))]
+    cams = [(t, label, mode, float(n), "1") for t in hours for label in ("b", "a", None) for mode in ("Vélos", None) for n in (2, 1, 1)]
+    roads = [(t, street, float(n), None, state, "p") for t in hours[:4] for street in ("é", "z", None) for state in ("Saturé", None) for n in (3, 3)]
+    cam_sel = spark.createDataFrame(cams, "t string, label string, mode string, nb_usagers double, voie string").selectExpr("cast(t as timestamp) t", "label", "mode", "nb_usagers", "voie")
+    car_sel = spark.createDataFrame(roads, "t string, libelle string, q double, k double, etat_trafic string, geo_point_2d string").selectExpr("cast(t as timestamp) t_1h", "libelle", "q", "k", "etat_trafic", "geo_point_2d")
+    merged = M.merged_all_traffic_car(cam_sel, car_sel, in_order=True)
+    after_lists = merged._jdf.queryExecution().executedPlan().toString().split("Window")[0]
+    assert "Generate" in after_lists and "Exchange" not in after_lists and "Sort" not in after_lists
+    rows = merged.collect()
+    assert_same_rows(M.merged_all_traffic_car(cam_sel, car_sel), rows)
+    keys = [tuple((v is not None, v.encode() if isinstance(v, str) else v) for v in map(r.__getitem__, M.MERGED_ALL_TRAFFIC_CAR_ORDER)) for r in rows]
+    assert len(keys) == 3 * 18 * 12 and keys == sorted(keys)
