@@ -1,4 +1,4 @@
-"""Readings are moved without the columns that describe their sensor.
+"""Readings are moved and compared without the columns that describe their sensor.
 
 All rows here are made up for the test.
 """
@@ -10,7 +10,7 @@ import re
 
 from kerbside.operators.descriptions import set_aside
 from kerbside.schemas import ARC_READINGS
-from kerbside.sources import lake
+from kerbside.sources import increment, lake
 from tests.conftest import normalise
 
 
@@ -49,3 +49,10 @@ def test_rebuilt_table_moves_no_descriptions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(lake, "publish", lambda df, *others, **more: written.append(df))
     lake.load_day_partitioned(readings(spark), "t_1h", str(tmp_path))
     assert moved(written[0]) and not any("geo_shape" in columns for columns in moved(written[0]))
+
+
+def test_merge_moves_no_descriptions(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(increment, "publish", lambda df, *others, **more: written.append(df))
+    increment.merge_increment(spark, str(tmp_path), readings(spark), ["iu_ac", "t_1h"], "t_1h", ["old", "new"])
+    assert len(moved(written[0])) > 1 and not any("geo_shape" in columns for columns in moved(written[0]))
