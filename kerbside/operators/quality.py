@@ -15,11 +15,16 @@ from kerbside.functions.geo import haversine_m
 from kerbside.functions.text import blank
 from kerbside.functions.time import extract_period_start, extract_rank, utc_day
 from kerbside.operators.catalog import feed_entries
+from kerbside.operators.descriptions import row_hashes
 
 
 def duplicate_counts(readings: DataFrame, table_name: str, extract_col: str = "extract") -> DataFrame:
-    """Rows and exact repeats per extract (all columns compared, NULL equal to NULL)."""
-    copies = readings.groupBy(*readings.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Rows and exact repeats per extract (all columns compared, NULL equal to NULL).
+
+    Rows are compared by 128 bits of hash, so that tasks need not hold them whole.
+    """
+    first, second = row_hashes(readings.columns)
+    copies = readings.groupBy(extract_col, first.alias("_first"), second.alias("_second")).agg(F.count(F.lit(1)).alias("_n"))
     return (copies.groupBy(extract_col)
             .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("_distinct"))
             .select(F.lit(table_name).alias("table_name"), F.col(extract_col).alias("extract"),

@@ -9,6 +9,7 @@ import datetime as dt
 import re
 
 from kerbside.operators.descriptions import set_aside
+from kerbside.operators.quality import duplicate_counts
 from kerbside.schemas import ARC_READINGS
 from kerbside.sources import increment, lake
 from tests.conftest import normalise
@@ -56,3 +57,9 @@ def test_merge_moves_no_descriptions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(increment, "publish", lambda df, *others, **more: written.append(df))
     increment.merge_increment(spark, str(tmp_path), readings(spark), ["iu_ac", "t_1h"], "t_1h", ["old", "new"])
     assert len(moved(written[0])) > 1 and not any("geo_shape" in columns for columns in moved(written[0]))
+
+
+def test_repeats_are_counted_without_moving_rows(spark):
+    counts = duplicate_counts(readings(spark), "arcs")
+    assert sorted(map(tuple, counts.collect())) == [("arcs", "new", 1, 0), ("arcs", "old", 8, 2)]
+    assert not moved(counts)
