@@ -59,6 +59,17 @@ def test_merge_moves_no_descriptions(spark, tmp_path, monkeypatch):
     assert len(moved(written[0])) > 1 and not any("geo_shape" in columns for columns in moved(written[0]))
 
 
+def test_merge_moves_readings_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(increment, "DAY_PART_ROWS", 3)  # the day is written in parts
+    rows, path = readings(spark).where("t_1h is not null"), str(tmp_path / "table")
+    increment.merge_increment(spark, path, rows, ["iu_ac", "t_1h"], "t_1h", ["old", "new"])
+    assert normalise(map(tuple, increment.read_published(spark, path).drop("day").collect())) == normalise(map(tuple, rows.distinct().collect()))
+    written = []
+    monkeypatch.setattr(increment, "publish", lambda df, *others, **more: written.append(df))
+    increment.merge_increment(spark, path, rows, ["iu_ac", "t_1h"], "t_1h", ["old", "new"])
+    assert len(moved(written[0])) == 1
+
+
 def test_repeats_are_counted_without_moving_rows(spark):
     counts = duplicate_counts(readings(spark), "arcs")
     assert sorted(map(tuple, counts.collect())) == [("arcs", "new", 1, 0), ("arcs", "old", 8, 2)]
